@@ -102,7 +102,7 @@ def accuracy_evaluation(
 
     The CSV holds text, polarity, label and error per model folder
     (``csv_dir/model=<name>``), with a header, in a form that reads back
-    unchanged (see :mod:`postpulse.sources.csv_io`).
+    unchanged (see :func:`postpulse.sources.collections.write_csv`).
     """
     annotations = tb.tweet_annotations(spark, base_dir)
     labelled = tb.labelled_tweets(spark, base_dir)
@@ -290,3 +290,63 @@ def keyword_sink_merge(
     ex.merge_by_key(spark, rows, out, ["status_id", "window_end"])
     ex.merge_by_key(spark, rows, out, ["status_id", "window_end"])
     return ex.read_merged(spark, out)
+
+
+# --- models ------------------------------------------------------------------------------------
+
+
+def sentiment_model_train(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on the labelled corpus (held-out ids excluded), save, reload, label held-out rows."""
+    from postpulse.plans import model as md
+
+    path = model_dir or run_dir(spark, "sentiment_model")
+    return md.train_and_label_held_out(tb.labelled_tweets(spark, base_dir), path)
+
+
+def sentiment_model_accuracy(
+    spark: SparkSession, base_dir: str, threshold: float = 0.6, model_dir: str | None = None
+) -> DataFrame:
+    """Accuracy of the trained model on held-out rows, neutral predictions dropped."""
+    from postpulse.plans import model as md
+
+    path = model_dir or run_dir(spark, "sentiment_model")
+    return md.held_out_accuracy(tb.labelled_tweets(spark, base_dir), path, threshold)
+
+
+def train_saved_model(spark: SparkSession, base_dir: str, model_dir: str | None = None):
+    """Fit on every usable labelled row, save, and return the model loaded back."""
+    from pyspark.ml import PipelineModel
+
+    from postpulse.plans import model as md
+
+    path = model_dir or run_dir(spark, "sentiment_model")
+    md.train(tb.labelled_tweets(spark, base_dir)).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def sentiment_model_score_statuses(
+    spark: SparkSession, base_dir: str, threshold: float = 0.6, model_dir: str | None = None
+) -> DataFrame:
+    """(status_id, label, score) for every distinct status, from the trained model."""
+    from postpulse.plans import model as md
+
+    model = train_saved_model(spark, base_dir, model_dir)
+    posts = distinct_statuses(tb.statuses(spark, base_dir), ["text"])
+    return md.model_scorer(model, threshold)(posts).select("status_id", "label", "score")
+
+
+def caller_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score distinct statuses with a caller-supplied Python model, keeping all columns.
+
+    The model here is a plain function over an array of texts built from the
+    lexicon table; any callable of that shape, or a Spark ML transformer,
+    can be passed to :func:`postpulse.plans.model.score_with_caller_model`.
+    """
+    from postpulse.plans import model as md
+
+    lex = lx.Lexicon.from_table(tb.lexicon(spark, base_dir))
+    if lex is None:
+        raise ValueError("lexicon too large to ship as a Python model")
+    fn = md.lexicon_probability(set(lex.positive), set(lex.negative))
+    posts = distinct_statuses(tb.statuses(spark, base_dir))
+    return md.score_with_caller_model(posts, fn)

@@ -388,3 +388,27 @@ def feed_keyword_sentiment_stream(spark: SparkSession, base_dir: str, work_dir:
     )
     run_to_end(q)
     return read_keyword_collection(spark, f"{work}/collection").select("status_id", "window_end", "text", "label")
+
+
+def sentiment_model_keyword_stream(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, keyword: str = "Boston", threshold: float = 0.6
+) -> DataFrame:
+    """The keyword stream labelled by the trained classifier, loaded once before the stream starts."""
+    from postpulse import jobs as batch_jobs
+    from postpulse.plans import model as md
+
+    work = work_dir or run_dir(spark, "sentiment_model_keyword_stream")
+    model = batch_jobs.train_saved_model(spark, base_dir, f"{work}/model")
+    source = status_stream(spark, base_dir, glob="statuses.parquet")
+    q = start_keyword_sentiment(
+        source,
+        tb.lexicon(spark, base_dir),
+        f"{work}/collection",
+        f"{work}/checkpoint",
+        keyword,
+        trigger=None,
+        view=None,
+        scorer=md.model_scorer(model, threshold),
+    )
+    run_to_end(q)
+    return read_keyword_collection(spark, f"{work}/collection")
