@@ -28,6 +28,8 @@ from postpulse.session import run_dir
 from postpulse.sources import tables as tb
 from postpulse.streaming import pipelines as pl
 from postpulse.streaming import sinks
+from postpulse.functions.text import hashtags
+from postpulse.streaming.sliding import sliding_counts_stream
 from postpulse.streaming.sources import feed_stream, status_stream
 
 TRENDING_TRIGGER = "1 second"
@@ -63,14 +65,26 @@ def start_trending_hashtags(
     lateness_s: int = 0,
     length_s: int = 300,
     slide_s: int = 1,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Top k tags of every sliding window, written once per window after it closes.
 
-    Append mode emits all of a window's tag counts in the batch in which the
+    All of a window's tag counts are emitted in the batch in which the
     watermark passes its end, so ranking inside the batch ranks whole windows.
+    With a one-second slide the counts come from the change-point operator in
+    :mod:`postpulse.streaming.sliding`; other slides use Spark's sliding window
+    over per-slide panes.
     """
     deduped = pl.distinct_arrivals(statuses, ts_col, lateness_s)
-    counts = pl.sliding_tag_counts(deduped, ts_col, length_s, slide_s)
+    if buckets is None:
+        # One state bucket per shuffle partition: parallel enough, and each
+        # bucket holds enough tags per window for its local top k to prune.
+        buckets = int(statuses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if slide_s == 1:
+        occ = deduped.select(F.explode(hashtags("text")).alias("tag"), F.col(ts_col))
+        counts = sliding_counts_stream(occ, "tag", ts_col, length_s, buckets=buckets, top_k=k)
+    else:
+        counts = pl.sliding_tag_counts(deduped, ts_col, length_s, slide_s)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(top_tags_per_window(batch, k), out_dir, batch_id)

@@ -1,0 +1,171 @@
+"""Sliding-window counts on a stream without expanding rows into every window.
+
+Spark's own sliding ``window`` turns each row into one row per window that
+holds it - 300 rows per tag occurrence for a 300 s window sliding by 1 s -
+before any counting. This operator instead keeps, in
+``applyInPandasWithState`` state, the per-second occurrence counts of the last
+window length and, once the watermark has passed a window's end, emits that
+window's count. Counts are built from change points (+c when a second enters a
+window, -c when it leaves), so the work grows with the rows emitted, not with
+length / slide.
+
+State is keyed by a hash bucket of the key, not by the key itself: one Python
+call handles all keys of a bucket with vectorised pandas/numpy, so a batch
+costs one call per bucket rather than per key. A hot key holds at most one
+state row per second of the window, however often it occurs.
+
+Every bucket with a window still to emit has an event-time timeout at the next
+window end, so when the watermark advances all buckets emit the windows it
+closed in the same micro-batch; ranking the batch then ranks whole windows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "keys array<string>, secs array<bigint>, cnts array<bigint>, emitted bigint"
+DEFAULT_BUCKETS = 64
+
+
+def window_runs(codes: np.ndarray, secs: np.ndarray, cnts: np.ndarray, length: int, lo: int, hi: int):
+    """(codes, ends, counts) for every window end e in (lo, hi] with a positive count.
+
+    ``codes`` are integer key codes. Window e counts the occurrences at
+    seconds e-length .. e-1 of each key. Each occurrence second gives +c at
+    the first window holding it and -c after the last; sorted by (key, end),
+    the running sum is the count. A key's events sum to zero, so the running
+    sum over all keys never needs resetting between keys.
+    """
+    none = (np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0, "int64"))
+    if len(secs) == 0 or hi <= lo:
+        return none
+    code = np.concatenate([codes, codes])
+    k = np.concatenate([secs + 1, secs + length + 1])
+    d = np.concatenate([cnts, -cnts])
+    order = np.lexsort((k, code))
+    code, k, d = code[order], k[order], d[order]
+    new_point = np.ones(len(k), dtype=bool)
+    new_point[1:] = (code[1:] != code[:-1]) | (k[1:] != k[:-1])
+    first = np.flatnonzero(new_point)
+    code, k, d = code[first], k[first], np.add.reduceat(d, first)
+    level = np.cumsum(d)
+    nxt = np.empty_like(k)
+    nxt[:-1] = k[1:]
+    nxt[-1] = hi + 1
+    same_key = np.zeros(len(k), dtype=bool)
+    same_key[:-1] = code[1:] == code[:-1]
+    # At a key's last change point its level is back to 0, so nxt is unused there.
+    stop = np.where(same_key, np.minimum(nxt, hi + 1), hi + 1)
+    start = np.maximum(k, lo + 1)
+    keep = (level > 0) & (stop > start)
+    if not keep.any():
+        return none
+    start, stop, level, code = start[keep], stop[keep], level[keep], code[keep]
+    sizes = stop - start
+    offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.repeat(code, sizes), np.repeat(start, sizes) + offsets, np.repeat(level, sizes)
+
+
+def top_k_per_end(codes: np.ndarray, ends: np.ndarray, counts: np.ndarray, k: int):
+    """Indices of the k largest counts of each window end, ties by key code."""
+    order = np.lexsort((codes, -counts, ends))
+    e = ends[order]
+    group_start = np.ones(len(e), dtype=bool)
+    group_start[1:] = e[1:] != e[:-1]
+    starts = np.flatnonzero(group_start)
+    rank = np.arange(len(e)) - np.repeat(starts, np.diff(np.append(starts, len(e))))
+    return order[rank < k]
+
+
+def _make_update(length: int, key_col: str, top_k: int | None = None):
+    def update(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        hi = int(state.getCurrentWatermarkMs() // 1000)
+        parts = []
+        emitted = None
+        if state.exists:
+            keys_s, secs_s, cnts_s, emitted = state.get
+            parts.append(pd.DataFrame({"key": list(keys_s), "sec": np.asarray(secs_s, "int64"), "cnt": np.asarray(cnts_s, "int64")}))
+        for b in batches:
+            if len(b):
+                new = pd.DataFrame({"key": b[key_col].to_numpy(), "sec": b["_sec"].to_numpy("int64"), "cnt": 1})
+                if emitted is not None:
+                    new = new[new["sec"].to_numpy() + length > emitted]  # only windows not yet emitted
+                parts.append(new)
+        if not parts:
+            return
+        cur = pd.concat(parts, ignore_index=True)
+        if len(cur) == 0:
+            if state.exists:
+                state.remove()
+            return
+        cur = cur.groupby(["key", "sec"], sort=False, as_index=False)["cnt"].sum()
+        if emitted is None:
+            # Later rows are not older than the watermark, so no window ending
+            # at or before min(first second, watermark) can still change.
+            emitted = min(int(cur["sec"].min()), hi)
+        if hi > emitted:
+            # Codes sorted like the key strings (code-point order), so ties
+            # between keys break the same way as in Spark.
+            codes, uniques = pd.factorize(cur["key"].to_numpy(), sort=True)
+            rc, ends, counts = window_runs(
+                codes.astype("int64"), cur["sec"].to_numpy("int64"), cur["cnt"].to_numpy("int64"), length, int(emitted), hi
+            )
+            if top_k is not None and len(ends):
+                idx = top_k_per_end(rc, ends, counts, top_k)
+                rc, ends, counts = rc[idx], ends[idx], counts[idx]
+            if len(ends):
+                yield pd.DataFrame(
+                    {
+                        "window_end": pd.to_datetime(ends, unit="s", utc=True),
+                        key_col: np.asarray(uniques, dtype=object)[rc],
+                        "n": counts,
+                    }
+                )
+            emitted = hi
+        cur = cur[cur["sec"].to_numpy() + length > emitted]  # seconds still inside a window to come
+        if len(cur) == 0:
+            state.remove()
+            return
+        state.update((cur["key"].tolist(), cur["sec"].tolist(), cur["cnt"].tolist(), int(emitted)))
+        state.setTimeoutTimestamp((emitted + 1) * 1000)
+
+    return update
+
+
+def sliding_counts_stream(
+    occurrences: DataFrame,
+    key_col: str,
+    ts_col: str,
+    length_s: int = 300,
+    buckets: int = DEFAULT_BUCKETS,
+    top_k: int | None = None,
+) -> DataFrame:
+    """(window_end, key, n) for every closed window of ``length_s`` seconds ending each second.
+
+    ``occurrences`` is a stream with a watermark on ``ts_col``: one row per
+    occurrence of ``key_col``. ``buckets`` sets how many state groups the keys
+    are hashed into (a few per task slot of the cluster). With ``top_k`` each
+    bucket emits only its k largest counts per window (ties by key): the k
+    largest of a whole window are always among them, and far fewer rows
+    leave Python.
+    """
+    rows = occurrences.select(
+        F.pmod(F.xxhash64(key_col), F.lit(buckets)).alias("_bucket"),
+        F.col(key_col),
+        F.floor(F.unix_micros(ts_col) / 1_000_000).cast("long").alias("_sec"),
+        F.col(ts_col),
+    )
+    out_schema = f"window_end timestamp, {key_col} string, n bigint"
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        _make_update(length_s, key_col, top_k),
+        outputStructType=out_schema,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
