@@ -1,4 +1,7 @@
-"""Reference SQL kept beside the plans, one ``<query>.sql`` file per query.
+"""Reference SQL kept beside the jobs, one ``<query>.sql`` file per query.
+
+Batch queries keep theirs in ``postpulse/plans``, stream queries (their final
+result after all input) in ``postpulse/streaming``.
 
 Each file states a query's result in plain SQL (DuckDB dialect) over the
 tables registered as views under their names. The test suite runs the Spark
@@ -9,20 +12,24 @@ from __future__ import annotations
 
 import os
 
-SQL_DIR = os.path.dirname(os.path.abspath(__file__))
+PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+SQL_DIRS = [os.path.join(PACKAGE_DIR, "plans"), os.path.join(PACKAGE_DIR, "streaming")]
 
 
 def sql_for(name: str) -> str | None:
-    path = os.path.join(SQL_DIR, f"{name}.sql")
-    if not os.path.exists(path):
-        return None
-    with open(path, encoding="utf-8") as f:
-        return f.read()
+    for folder in SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as f:
+                return f.read()
+    return None
 
 
 def all_sql() -> dict[str, str]:
     out = {}
-    for fname in sorted(os.listdir(SQL_DIR)):
-        if fname.endswith(".sql"):
-            out[fname[: -len(".sql")]] = sql_for(fname[: -len(".sql")])
+    for folder in SQL_DIRS:
+        for fname in sorted(os.listdir(folder)):
+            if fname.endswith(".sql"):
+                name = fname[: -len(".sql")]
+                out[name] = sql_for(name)
     return out

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from postpulse import jobs
 from postpulse.plans import reference_sql
+from postpulse.registry import JOBS
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 NAMES = sorted(reference_sql.all_sql())
@@ -18,7 +18,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = JOBS[name](spark, sf001)
     expected = duck_rows(con, reference_sql.sql_for(name))
     actual = spark_rows(df)
     assert len(expected) > 0 or name in ("trending_now", "latest_window_view"), f"{name}: empty reference"
