@@ -97,13 +97,14 @@ def annotate(
     key_cols: list[str] | None = None,
     label_col: str = "label",
     with_hits: bool = False,
+    max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
     """Add ``label`` (and optionally ``positive_hits`` / ``negative_hits``) to ``df``.
 
     ``key_cols`` must identify rows uniquely; it is only used when the lexicon
     is too large to inline.
     """
-    lex = Lexicon.from_table(lexicon_df)
+    lex = Lexicon.from_table(lexicon_df, max_inline_terms)
     if lex is not None:
         pos, neg = lex.hits(text_col)
         out = df
