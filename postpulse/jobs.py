@@ -350,3 +350,23 @@ def caller_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     fn = md.lexicon_probability(set(lex.positive), set(lex.negative))
     posts = distinct_statuses(tb.statuses(spark, base_dir))
     return md.score_with_caller_model(posts, fn)
+
+
+def pretrained_model_annotate(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Sentence sentiment annotations for every labelled document and distinct status.
+
+    ``model_dir`` names a saved Spark ML sentiment pipeline (text in,
+    class probabilities out). Without it the pipeline is trained on the
+    labelled corpus and saved first, then loaded back for annotation.
+    """
+    from postpulse.plans import sentences as sn
+
+    model = train_saved_model(spark, base_dir, None) if model_dir is None else _load_model(model_dir)
+    docs = sn.documents_from(tb.labelled_tweets(spark, base_dir), tb.statuses(spark, base_dir))
+    return sn.annotate_sentences(docs, model, ["source", "doc_id"])
+
+
+def _load_model(path: str):
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path)

@@ -54,6 +54,7 @@ JOBS = {
     "sentiment_model_accuracy": jobs.sentiment_model_accuracy,
     "sentiment_model_score_statuses": jobs.sentiment_model_score_statuses,
     "caller_model_score": jobs.caller_model_score,
+    "pretrained_model_annotate": jobs.pretrained_model_annotate,
     "trending_hashtags_stream": stream_jobs.trending_hashtags_stream,
     "trending_hashtags_event_time_stream": stream_jobs.trending_hashtags_event_time_stream,
     "keyword_sentiment_stream": stream_jobs.keyword_sentiment_stream,

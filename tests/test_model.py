@@ -53,3 +53,26 @@ def test_caller_model_keeps_columns(spark, sf0001):
     cols = tb.statuses(spark, sf0001).columns
     assert out.columns[: len(cols)] == cols and {"score", "label"} <= set(out.columns)
     assert out.where(F.col("text").isNull() & F.col("score").isNotNull()).count() == 0
+
+
+def test_sentence_annotations(spark, sf0001):
+    from postpulse.plans import sentences as sn
+
+    # Made-up texts: several sentences, outer spaces, marks only, blank and null.
+    docs = spark.createDataFrame(
+        [("a", "I love it.  I hate it! ok"), ("b", "  Great day?!"), ("c", "..."), ("d", "   "), ("e", None)],
+        "doc_id string, text string",
+    )
+    spans = {
+        r.doc_id: None if r.s is None else [(s.begin, s.end, s.sentence) for s in r.s]
+        for r in docs.select("doc_id", sn.sentence_spans().alias("s")).collect()
+    }
+    assert spans["a"] == [(0, 9, "I love it."), (12, 21, "I hate it!"), (23, 24, "ok")]
+    assert spans["b"] == [(2, 12, "Great day?!")]
+    assert spans["c"] == [(0, 2, "...")]
+    assert spans["d"] == [] and spans["e"] is None
+    model = md.train(tb.labelled_tweets(spark, sf0001))
+    out = {r.doc_id: r.sentiment for r in sn.annotate_sentences(docs, model, ["doc_id"]).collect()}
+    assert [(x.begin, x.end) for x in out["a"]] == [(0, 9), (12, 21), (23, 24)]
+    assert all(x.result in ("positive", "negative", "neutral") for x in out["a"])
+    assert out["d"] == [] and out["e"] is None
