@@ -76,9 +76,15 @@ class Lexicon:
         neg = F.when(content, neg).otherwise(F.lit(0)).cast("int")
         return pos, neg
 
+    def score(self, text: Column | str) -> Column:
+        """Positive hits minus negative hits, in one pass over the words."""
+        m = self._polarity_map()
+        return F.aggregate(words(text), F.lit(0), lambda acc, w: acc + F.coalesce(F.try_element_at(m, w), F.lit(0)))
+
     def label(self, text: Column | str) -> Column:
-        pos, neg = self.hits(text)
-        return label_from_hits(pos, neg, has_content(text))
+        """The label from the sign of :meth:`score`; the words are split once."""
+        by_sign = F.array(F.lit(NEGATIVE), F.lit(NEUTRAL), F.lit(POSITIVE))
+        return F.when(has_content(text), F.element_at(by_sign, (F.signum(self.score(text)) + 2).cast("int")))
 
 
 def label_from_hits(pos: Column, neg: Column, content: Column) -> Column:

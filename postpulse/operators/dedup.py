@@ -1,9 +1,11 @@
 """De-duplication of redelivered rows.
 
 The feed redelivers statuses as exact copies and some collections hold the
-same annotation twice. Copies are identical, so any one of them may be kept;
-``dropDuplicates`` on the key becomes a hash aggregate with a map-side partial
-step, and only one row per key and task crosses the shuffle.
+same annotation twice: rows sharing the key are identical in every column. So
+a ``distinct`` over the key and the columns a job needs removes the copies.
+It plans as a hash aggregate with a map-side partial step (only one row per
+key and task crosses the shuffle), where ``dropDuplicates(key)`` would keep
+``first()`` of each string column and fall back to a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ def distinct_statuses(statuses: DataFrame, columns: list[str] | None = None) ->
     if columns is not None:
         keep = ["status_id"] + [c for c in columns if c != "status_id"]
         df = df.select(*keep)
-    return df.dropDuplicates(["status_id"])
+    return df.distinct()
 
 
 def distinct_annotations(annotations: DataFrame, model: str | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -29,4 +31,4 @@ def distinct_annotations(annotations: DataFrame, model: str | None = None, colum
     if columns is not None:
         keep = ["_id", "model"] + [c for c in columns if c not in ("_id", "model")]
         df = df.select(*keep)
-    return df.dropDuplicates(["_id", "model"])
+    return df.distinct()
