@@ -370,3 +370,13 @@ def _load_model(path: str):
     from pyspark.ml import PipelineModel
 
     return PipelineModel.load(path)
+
+
+def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon classes and percent positive per author."""
+    return sm.author_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))
+
+
+def retweet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeats and repeating authors per repeated status."""
+    return ht.retweet_counts(tb.statuses(spark, base_dir))

@@ -182,3 +182,16 @@ def hashtag_reach_approx(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
         "user_id",
     )
     return tagged.groupBy("hour", "tag").agg(F.approx_count_distinct("user_id", rsd).alias("authors"))
+
+
+def retweet_counts(statuses: DataFrame) -> DataFrame:
+    """Per repeated status: how many distinct statuses repeat it and by how many authors.
+
+    Repeats are counted per original id before anything else, so a viral post
+    is one partially aggregated group, never a join key holding all its repeats.
+    """
+    posts = distinct_statuses(statuses, ["retweet_of_id", "user_id"]).where(F.col("retweet_of_id").isNotNull())
+    return posts.groupBy(F.col("retweet_of_id").alias("status_id")).agg(
+        F.count(F.lit(1)).alias("retweets"),
+        F.countDistinct("user_id").alias("retweeters"),
+    )

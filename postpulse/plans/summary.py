@@ -85,3 +85,24 @@ def hourly_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count_if(F.col("label").isNull()).alias("unlabelled"),
     )
     return out.withColumn("pct_positive", percent_half_up("positive", "negative"))
+
+
+def author_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per author: statuses, lexicon classes, unlabelled statuses and percent positive.
+
+    A prolific account (a bot writing a tenth of the feed) is one group key; the
+    partial aggregate before the shuffle sends one row per author and task, so
+    it never gathers its rows in one task.
+    """
+    from postpulse.functions.metrics import percent_half_up
+
+    posts = distinct_statuses(statuses, ["screen_name", "text"])
+    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    out = scored.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),
+        F.count_if(F.col("label") == lx.NEGATIVE).alias("negative"),
+        F.count_if(F.col("label") == lx.NEUTRAL).alias("neutral"),
+        F.count_if(F.col("label").isNull()).alias("unlabelled"),
+    )
+    return out.withColumn("pct_positive", percent_half_up("positive", "negative"))

@@ -55,6 +55,8 @@ JOBS = {
     "sentiment_model_score_statuses": jobs.sentiment_model_score_statuses,
     "caller_model_score": jobs.caller_model_score,
     "pretrained_model_annotate": jobs.pretrained_model_annotate,
+    "author_sentiment": jobs.author_sentiment,
+    "retweet_counts": jobs.retweet_counts,
     "trending_hashtags_stream": stream_jobs.trending_hashtags_stream,
     "trending_hashtags_event_time_stream": stream_jobs.trending_hashtags_event_time_stream,
     "keyword_sentiment_stream": stream_jobs.keyword_sentiment_stream,
