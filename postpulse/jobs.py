@@ -113,12 +113,12 @@ def accuracy_evaluation(
 
 
 def evaluation_csv_export(
-    spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL, out_dir: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write one model's evaluated rows as CSV and return them read back."""
     rows = ev.evaluation_rows(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir), model)
     out = out_dir or run_dir(spark, "evaluation_csv")
-    coll.write_csv(rows.select("text", "polarity", "label", "error"), out, mode="overwrite")
+    coll.write_csv(rows.select("text", "polarity", "label", "error"), out, mode=mode)
     return coll.read_csv(spark, out, coll.EVALUATION_CSV_SCHEMA)
 
 
@@ -264,10 +264,12 @@ def watch_term_window_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
 # --- documents out --------------------------------------------------------------------------
 
 
-def scored_status_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def scored_status_export(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
     """Scored statuses written as JSON lines split by posting day, returned read back."""
     out = out_dir or run_dir(spark, "scored_status_export")
-    return ex.scored_status_export(spark, tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), out)
+    return ex.scored_status_export(spark, tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), out, mode)
 
 
 def collection_append(

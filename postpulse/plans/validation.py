@@ -48,7 +48,7 @@ def labelled_quarantine(raw: DataFrame) -> DataFrame:
     return with_reason(raw).where(F.col("reason").isNotNull()).select("_id", "reason")
 
 
-def write_validated(raw: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+def write_validated(raw: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write ``clean`` and ``quarantine`` tables under ``out_dir`` from one tagged pass.
 
     The tagged rows are checkpointed once so the two writes do not parse the

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import lexicon as lx
@@ -153,25 +154,30 @@ def start_keyword_sentiment(
         stamped = batch.withColumn("processed_at", F.current_timestamp())
         sinks.write_batch(stamped, collection_dir, batch_id, fmt="json")
         if view:
-            stored = read_keyword_collection(batch.sparkSession, collection_dir)
-            latest = stored.select(F.max("window_end")).scalar()
-            stored.where(F.col("window_end") == latest).select("status_id", "text", "label").createOrReplaceGlobalTempView(view)
+            # Windows close in order, so the latest closed window is in the batch
+            # just written (if it has rows); only that batch's folder is read.
+            written = sinks.read_one_batch(batch.sparkSession, collection_dir, batch_id, KEYWORD_COLLECTION_SCHEMA, fmt="json")
+            if not written.isEmpty():
+                latest = written.select(F.max("window_end")).scalar()
+                rows = written.where(F.col("window_end") == latest).select("status_id", "text", "label")
+                rows.createOrReplaceGlobalTempView(view)
 
     return _writer(rows, checkpoint, trigger).foreachBatch(write).start()
 
 
-def read_keyword_collection(spark: SparkSession, collection_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
+KEYWORD_COLLECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("status_id", T.LongType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("processed_at", T.TimestampType()),
+    ]
+)
 
-    schema = T.StructType(
-        [
-            T.StructField("status_id", T.LongType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("text", T.StringType()),
-            T.StructField("label", T.StringType()),
-            T.StructField("processed_at", T.TimestampType()),
-        ]
-    )
+
+def read_keyword_collection(spark: SparkSession, collection_dir: str) -> DataFrame:
+    schema = KEYWORD_COLLECTION_SCHEMA
     return sinks.read_batches(spark, collection_dir, schema, fmt="json").select(*schema.fieldNames())
 
 

@@ -44,6 +44,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.load(path)
 
 
+def read_one_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The rows one micro-batch wrote with :func:`write_batch`."""
+    reader = spark.read.format(fmt).schema(schema)
+    if fmt == "json":
+        reader = reader.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    return reader.load(batch_folder(path, batch_id))
+
+
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """From a log of per-batch updates, each key's row from its latest batch."""
     cols = [c for c in updates.columns if c not in keys and c != BATCH_COL]
