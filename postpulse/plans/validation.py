@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_blank
 from postpulse.functions.timeparse import parse_corpus_date
+from postpulse.session import shared_dir
 
 
 def with_reason(raw: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def write_validated(raw: DataFrame, out_dir: str, mode: str = "errorifexists") -
     The tagged rows are checkpointed once so the two writes do not parse the
     input twice.
     """
+    shared_dir(raw.sparkSession)
     tagged = with_reason(raw).checkpoint(eager=True)
     clean = valid_labelled(tagged.drop("posted_at", "reason"))
     clean.write.mode(mode).parquet(os.path.join(out_dir, "clean"))

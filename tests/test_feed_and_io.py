@@ -118,3 +118,30 @@ def test_merge_by_key_is_idempotent(spark, tmp_path):
     ex.merge_by_key(spark, second, path, ["status_id", "window_end"])
     got = sorted((r.status_id, r.text) for r in ex.read_merged(spark, path).collect())
     assert got == [(1, "a"), (2, "b2"), (3, "c")]
+
+
+def test_clean_and_quarantine_tables_are_written(spark, sf0001, tmp_path):
+    from postpulse import jobs
+
+    out = os.path.join(str(tmp_path), "labelled")
+    valid = jobs.labelled_validate(spark, sf0001, out_dir=out)
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == valid.count()
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == jobs.labelled_quarantine(spark, sf0001).count()
+    feed_out = os.path.join(str(tmp_path), "feed")
+    clean = jobs.feed_ingest(spark, sf0001, out_dir=feed_out)
+    assert_same(spark_rows(spark.read.parquet(os.path.join(feed_out, "clean"))), spark_rows(clean), "clean table")
+    assert spark.read.parquet(os.path.join(feed_out, "quarantine")).count() == jobs.feed_quarantine(spark, sf0001).count()
+    assert spark.read.parquet(os.path.join(feed_out, "deletes")).count() >= 0
+
+
+def test_accuracy_job_writes_csv_per_model(spark, sf0001, tmp_path):
+    from postpulse import jobs
+
+    out = os.path.join(str(tmp_path), "acc")
+    acc = {r.model: r.evaluated for r in jobs.accuracy_evaluation(spark, sf0001, csv_dir=out).collect()}
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(coll.EVALUATION_CSV_SCHEMA.fields) + [T.StructField("model", T.StringType())])
+    back = coll.read_csv(spark, out, schema)
+    counts = {r.model: r["count"] for r in back.groupBy("model").count().collect()}
+    assert counts == {m: n for m, n in acc.items() if n > 0}
