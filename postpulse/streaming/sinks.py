@@ -57,3 +57,16 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in updates.columns if c not in keys and c != BATCH_COL]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, "_v.*")
+
+
+def start_console(df: DataFrame, checkpoint: str, output_mode: str = "append", rows: int = 20, trigger: str | None = None):
+    """Print each micro-batch of a streaming result to standard output (for watching a job)."""
+    writer = (
+        df.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", rows)
+        .option("truncate", False)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()

@@ -94,3 +94,15 @@ def test_feed_streams_equal_batch(spark, sf001, work):
     keyword = sj.feed_keyword_sentiment_stream(spark, sf001, os.path.join(work, "k"))
     exp_kw = kw.keyword_sentiment(as_statuses, tb.lexicon(spark, sf001)).where(F.col("window_end") <= F.lit(latest))
     assert_same(spark_rows(keyword), spark_rows(exp_kw), "feed keyword")
+
+
+def test_console_sink_runs(spark, sf0001, work):
+    from postpulse.streaming import pipelines as pl
+    from postpulse.streaming.sinks import start_console
+    from postpulse.streaming.sources import status_stream
+
+    stream = pl.distinct_arrivals(status_stream(spark, sf0001, glob="statuses.parquet")).select("status_id", "text")
+    q = start_console(stream, os.path.join(work, "ck"), rows=3)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) > 0
