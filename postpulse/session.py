@@ -11,10 +11,20 @@ from pyspark.sql import SparkSession
 # handed in by the caller is used as it is; cluster settings win.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: coalesce small shuffle partitions, split skewed ones,
+    # switch joins to broadcast when a side turns out small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stream state (de-duplication, windows, sliding counts) in RocksDB, off the
+    # JVM heap, with changelog checkpoints so each commit writes only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
