@@ -9,7 +9,6 @@ result. The command line (``python -m postpulse``) runs them by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.plans import annotations as ann
 from postpulse.plans import evaluation as ev
@@ -203,9 +202,9 @@ def trending_hashtags(spark: SparkSession, base_dir: str, k: int = ht.TOP_K) ->
     return ht.trending_hashtags(tb.statuses(spark, base_dir), k=k)
 
 
-def trending_hashtags_approx(spark: SparkSession, base_dir: str, k: int = ht.TOP_K) -> DataFrame:
-    """Top k per sliding window. The exact counts are within every error bound."""
-    return ht.trending_hashtags(tb.statuses(spark, base_dir), k=k)
+def trending_hashtags_approx(spark: SparkSession, base_dir: str, eps: float = 0.01, k: int = ht.TOP_K) -> DataFrame:
+    """Top k per sliding window, skipping tags whose count is within ``eps`` of the window total."""
+    return ht.trending_hashtags_approx(tb.statuses(spark, base_dir), eps=eps, k=k)
 
 
 def trending_now(spark: SparkSession, base_dir: str, view: str = "trending_now") -> DataFrame:

@@ -48,6 +48,7 @@ def sliding_counts(
     slide_s: int = 1,
     bucket_s: int = 3600,
     weight_col: str | None = None,
+    keep: DataFrame | None = None,
 ) -> DataFrame:
     """Count occurrences per key in every sliding window.
 
@@ -64,6 +65,10 @@ def sliding_counts(
     one as a +c event at the bucket start, so each bucket is self-contained
     (each pane feeds at most two buckets). Runs of equal count are expanded into
     rows only at the end.
+
+    ``keep``, a DataFrame of (``_key``, ``_b``) pairs, restricts the output to
+    those keys and buckets (bucket ``b`` holds window ends ``b * bucket_s`` up
+    to the next bucket); counts that are kept stay exact.
     """
     if length_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
@@ -86,6 +91,8 @@ def sliding_counts(
     b2 = F.floor(last_k / width).cast("long")
     buckets = F.when(b1 == b2, F.array(b1)).otherwise(F.array(b1, b2))
     per_bucket = panes.select("_key", "_q", "_c", F.explode(buckets).alias("_b"))
+    if keep is not None:
+        per_bucket = per_bucket.join(keep.select("_key", "_b"), ["_key", "_b"], "left_semi")
     bucket_start = F.col("_b") * width
     bucket_end = bucket_start + width  # exclusive
     plus = F.struct(F.greatest(F.col("_q") + 1, bucket_start).alias("k"), F.col("_c").alias("d"))

@@ -195,3 +195,40 @@ def retweet_counts(statuses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("retweets"),
         F.countDistinct("user_id").alias("retweeters"),
     )
+
+
+def trending_hashtags_approx(
+    statuses: DataFrame,
+    eps: float = 0.01,
+    length_s: int = TREND_LENGTH_S,
+    k: int = TOP_K,
+    ts_col: str = "received_at",
+) -> DataFrame:
+    """Top k tags of every window ending each second, skipping tags too rare to matter.
+
+    Window ends are cut into blocks of one window length. Every window ending
+    in block b reads only occurrences from blocks b-1 and b, so a tag's count
+    there bounds its count in each of those windows. A tag is skipped for block
+    b when that bound is at most ``eps`` times the smallest total W of the
+    block's windows. A skipped tag has t <= eps * W, so it is never one the
+    answer must list (those have t > T10 + 2 eps W), and every count that is
+    reported is exact. Most tags of a busy feed are rare, so far fewer
+    (tag, window) rows are built than for the exact ranking.
+    """
+    occ = tag_occurrence_times(statuses, ts_col)
+    block = F.floor(F.unix_micros("ts") / F.lit(length_s * 1_000_000)).cast("long")
+    per_block = occ.groupBy(F.col("tag").alias("_key"), block.alias("_blk")).agg(F.count(F.lit(1)).alias("c"))
+    # A tag's occurrences in blocks b-1 and b, for the windows ending in block b.
+    bound = (
+        per_block.select("_key", F.explode(F.array(F.col("_blk"), F.col("_blk") + 1)).alias("_b"), "c")
+        .groupBy("_key", "_b")
+        .agg(F.sum("c").alias("c_sup"))
+    )
+    # Smallest window total of each block, from the totals' change points.
+    totals = sliding_counts(occ.select(F.lit("*").alias("_all"), "ts"), "_all", "ts", length_s, 1, bucket_s=length_s)
+    w_min = totals.groupBy(F.floor(F.unix_seconds("window_end") / F.lit(length_s)).cast("long").alias("_b")).agg(
+        F.min("n").alias("w_min")
+    )
+    keep = bound.join(w_min, "_b").where(F.col("c_sup") > F.lit(eps) * F.col("w_min")).select("_key", "_b")
+    counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=length_s, keep=keep)
+    return top_tags_per_window(counts, k)

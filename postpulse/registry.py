@@ -60,6 +60,7 @@ JOBS = {
     "trending_hashtags_stream": stream_jobs.trending_hashtags_stream,
     "trending_hashtags_event_time_stream": stream_jobs.trending_hashtags_event_time_stream,
     "keyword_sentiment_stream": stream_jobs.keyword_sentiment_stream,
+    "latest_window_stream_view": stream_jobs.latest_window_stream_view,
     "keyword_sentiment_once": stream_jobs.keyword_sentiment_once,
     "stored_stream_summary": stream_jobs.stored_stream_summary,
     "hashtag_counts_stream": stream_jobs.hashtag_counts_stream,

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.ranking import global_rank
@@ -84,3 +85,37 @@ def test_global_rank_equals_sort(spark):
     exp = [i for i, _, _ in sorted(data, key=lambda r: (-r[1], r[2], r[0]))]
     assert got == exp
     assert sorted(r.rank for r in ranked.collect()) == list(range(1, 501))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_trending_meets_its_bounds(spark, folder):
+    import os
+
+    from pyspark.sql import Window
+
+    from postpulse.plans import hashtags as ht
+    from postpulse.sources import tables as tb
+    from tests.conftest import data_root
+
+    st = tb.statuses(spark, os.path.join(data_root(), folder))
+    approx = ht.trending_hashtags_approx(st, eps=0.01).cache()
+    exact = ht.hashtag_sliding_counts(st).withColumnRenamed("n", "t")
+    w = Window.partitionBy("window_end")
+    ranked = exact.withColumn("W", F.sum("t").over(w)).withColumn(
+        "r", F.row_number().over(w.orderBy(F.desc("t"), "tag"))
+    )
+    t10 = ranked.groupBy("window_end").agg(
+        F.coalesce(F.max(F.when(F.col("r") == 10, F.col("t"))), F.lit(0)).alias("T10"), F.first("W").alias("W")
+    )
+    stats = exact.join(t10, "window_end")
+    # At most k rows per window, each tag once, ranks 1..n.
+    per_window = approx.groupBy("window_end").agg(F.count("*").alias("rows"), F.countDistinct("tag").alias("tags"), F.max("rank").alias("mx"))
+    assert per_window.where((F.col("rows") > 10) | (F.col("tags") != F.col("rows")) | (F.col("mx") != F.col("rows"))).count() == 0
+    # Every listed count is within eps * W of the true count (here: equal).
+    listed = approx.join(stats, ["window_end", "tag"], "left")
+    assert listed.where(F.col("t").isNull() | (F.abs(F.col("n") - F.col("t")) > 0.01 * F.col("W"))).count() == 0
+    # Every tag far enough above the tenth count is listed.
+    required = stats.where(F.col("t") > F.col("T10") + 0.02 * F.col("W"))
+    assert required.join(approx, ["window_end", "tag"], "left_anti").count() == 0
+    # Windows with a tag are present.
+    assert exact.select("window_end").distinct().join(approx, "window_end", "left_anti").count() == 0
