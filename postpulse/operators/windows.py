@@ -63,8 +63,8 @@ def sliding_counts(
     (key, bucket): a hot key is spread over its buckets instead of landing in one
     task. An occurrence whose windows start in an earlier bucket enters the next
     one as a +c event at the bucket start, so each bucket is self-contained
-    (each pane feeds at most two buckets). Runs of equal count are expanded into
-    rows only at the end.
+    (with buckets of at least one window length each pane feeds at most two).
+    Runs of equal count are expanded into rows only at the end.
 
     ``keep``, a DataFrame of (``_key``, ``_b``) pairs, restricts the output to
     those keys and buckets (bucket ``b`` holds window ends ``b * bucket_s`` up
@@ -73,7 +73,7 @@ def sliding_counts(
     if length_s % slide_s:
         raise ValueError("the window length must be a multiple of the slide")
     m = length_s // slide_s  # windows per occurrence
-    width = max(m, bucket_s // slide_s)  # windows per bucket, at least m
+    width = max(1, bucket_s // slide_s)  # windows per bucket
     weight = F.col(weight_col) if weight_col else F.lit(1)
 
     panes = (
@@ -89,7 +89,7 @@ def sliding_counts(
     last_k = F.col("_q") + m
     b1 = F.floor(first_k / width).cast("long")
     b2 = F.floor(last_k / width).cast("long")
-    buckets = F.when(b1 == b2, F.array(b1)).otherwise(F.array(b1, b2))
+    buckets = F.sequence(b1, b2)  # one or two buckets when a bucket holds at least m windows
     per_bucket = panes.select("_key", "_q", "_c", F.explode(buckets).alias("_b"))
     if keep is not None:
         per_bucket = per_bucket.join(keep.select("_key", "_b"), ["_key", "_b"], "left_semi")

@@ -126,15 +126,58 @@ def top_tags_per_window(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n")
 
 
+def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int) -> DataFrame:
+    """(_key, _b): the tags that can still rank in the top k of some window of block b.
+
+    Block b holds the windows ending in [b * block_s, (b + 1) * block_s). Every
+    such window contains the whole blocks b-n+1 .. b-1 (n = length / block)
+    and lies within blocks b-n .. b, so a tag's counts there are a lower and an
+    upper bound of its count in each of the block's windows. If k tags have a
+    lower bound at least L, a tag whose upper bound is below L is beaten by k
+    tags in every window of the block and is skipped; the ranking of the rest
+    is unchanged, so the top k stay exact.
+    """
+    n = length_s // block_s
+    blk = F.floor(F.unix_micros("ts") / F.lit(block_s * 1_000_000)).cast("long")
+    per_block = occ.groupBy(F.col("tag").alias("_key"), blk.alias("_j")).agg(F.count(F.lit(1)).alias("c"))
+    contrib = per_block.select("_key", "_j", "c", F.explode(F.sequence(F.col("_j"), F.col("_j") + n)).alias("_b"))
+    in_lower = (F.col("_b") >= F.col("_j") + 1) & (F.col("_b") <= F.col("_j") + n - 1)
+    bounds = contrib.groupBy("_key", "_b").agg(
+        F.sum("c").alias("upper"), F.sum(F.when(in_lower, F.col("c")).otherwise(F.lit(0))).alias("lower")
+    )
+    kth = (
+        rank_within(bounds, ["_b"], [F.desc("lower"), F.asc("_key")], k)
+        .where(F.col("rank") == k)
+        .select("_b", F.col("lower").alias("kth_lower"))
+    )
+    return (
+        bounds.join(kth, "_b", "left")
+        .where(F.col("upper") >= F.coalesce(F.col("kth_lower"), F.lit(0)))
+        .select("_key", "_b")
+    )
+
+
 def trending_hashtags(
     statuses: DataFrame,
     length_s: int = TREND_LENGTH_S,
     slide_s: int = TREND_SLIDE_S,
     k: int = TOP_K,
     ts_col: str = "received_at",
+    block_s: int = 60,
 ) -> DataFrame:
-    """Top k tags of every sliding window that holds a tag."""
-    return top_tags_per_window(hashtag_sliding_counts(statuses, length_s, slide_s, ts_col), k)
+    """Top k tags of every sliding window that holds a tag.
+
+    Tags that provably cannot reach the top k of a block of windows (see
+    :func:`rank_candidates`) are left out before the per-window counts are
+    built; with a one-second slide this skips most of the long tail of rare
+    tags. ``block_s=0`` builds every count.
+    """
+    if slide_s != 1 or not block_s or length_s % block_s:
+        return top_tags_per_window(hashtag_sliding_counts(statuses, length_s, slide_s, ts_col), k)
+    occ = tag_occurrence_times(statuses, ts_col)
+    keep = rank_candidates(occ, k, length_s, block_s)
+    counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=block_s, keep=keep)
+    return top_tags_per_window(counts, k)
 
 
 def trending_now(statuses: DataFrame, length_s: int = TREND_LENGTH_S, k: int = TOP_K) -> DataFrame:

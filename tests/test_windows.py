@@ -39,7 +39,7 @@ def random_occurrences(seed, n=400, span=4000, keys=6):
 
 
 def test_batch_sliding_counts_equal_brute_force(spark):
-    for length, slide, bucket in [(300, 1, 3600), (300, 1, 500), (60, 5, 100), (300, 1, 300)]:
+    for length, slide, bucket in [(300, 1, 3600), (300, 1, 500), (60, 5, 100), (300, 1, 300), (300, 1, 60), (300, 1, 7)]:
         occ = random_occurrences(length + slide + bucket)
         df = spark.createDataFrame(
             [(k, EPOCH + dt.timedelta(microseconds=int(round(t * 1_000_000)))) for k, t in occ], "tag string, ts timestamp"
@@ -119,3 +119,21 @@ def test_approximate_trending_meets_its_bounds(spark, folder):
     assert required.join(approx, ["window_end", "tag"], "left_anti").count() == 0
     # Windows with a tag are present.
     assert exact.select("window_end").distinct().join(approx, "window_end", "left_anti").count() == 0
+
+
+def test_pruned_trending_equals_full_ranking(spark):
+    from postpulse.plans import hashtags as ht
+
+    rnd = random.Random(11)
+    # Made-up posts: a few busy tags and a long tail, several per second at times.
+    rows = []
+    for i in range(1500):
+        t = EPOCH + dt.timedelta(seconds=rnd.uniform(0, 3000))
+        tags = " ".join(f"#b{rnd.randrange(4)}" if rnd.random() < 0.5 else f"#r{rnd.randrange(400)}" for _ in range(rnd.randrange(1, 4)))
+        rows.append((i, t, t, 1, "u", tags, None, None, None, None))
+    from postpulse.sources.tables import STATUSES
+
+    st = spark.createDataFrame(rows, STATUSES)
+    full = ht.trending_hashtags(st, block_s=0)
+    pruned = ht.trending_hashtags(st, block_s=60)
+    assert sorted(full.collect()) == sorted(pruned.collect())
