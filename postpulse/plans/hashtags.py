@@ -126,7 +126,7 @@ def top_tags_per_window(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "tag", "n")
 
 
-def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int) -> DataFrame:
+def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int, eps: float | None = None) -> DataFrame:
     """(_key, _b): the tags that can still rank in the top k of some window of block b.
 
     Block b holds the windows ending in [b * block_s, (b + 1) * block_s). Every
@@ -136,6 +136,10 @@ def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int) -> Data
     lower bound at least L, a tag whose upper bound is below L is beaten by k
     tags in every window of the block and is skipped; the ranking of the rest
     is unchanged, so the top k stay exact.
+
+    With ``eps`` a tag is also skipped when its upper bound is at most ``eps``
+    times the smallest total of the block's windows: the approximate ranking
+    need not list such a tag (see :func:`trending_hashtags_approx`).
     """
     n = length_s // block_s
     blk = F.floor(F.unix_micros("ts") / F.lit(block_s * 1_000_000)).cast("long")
@@ -150,11 +154,13 @@ def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int) -> Data
         .where(F.col("rank") == k)
         .select("_b", F.col("lower").alias("kth_lower"))
     )
-    return (
-        bounds.join(kth, "_b", "left")
-        .where(F.col("upper") >= F.coalesce(F.col("kth_lower"), F.lit(0)))
-        .select("_key", "_b")
-    )
+    kept = bounds.join(kth, "_b", "left").where(F.col("upper") >= F.coalesce(F.col("kth_lower"), F.lit(0)))
+    if eps is not None:
+        totals = sliding_counts(occ.select(F.lit("*").alias("_all"), "ts"), "_all", "ts", length_s, 1, bucket_s=length_s)
+        block_of_end = F.floor(F.unix_seconds("window_end") / F.lit(block_s)).cast("long")
+        w_min = totals.groupBy(block_of_end.alias("_b")).agg(F.min("n").alias("w_min"))
+        kept = kept.join(w_min, "_b").where(F.col("upper") > F.lit(eps) * F.col("w_min"))
+    return kept.select("_key", "_b")
 
 
 def trending_hashtags(
@@ -246,32 +252,19 @@ def trending_hashtags_approx(
     length_s: int = TREND_LENGTH_S,
     k: int = TOP_K,
     ts_col: str = "received_at",
+    block_s: int = 60,
 ) -> DataFrame:
-    """Top k tags of every window ending each second, skipping tags too rare to matter.
-
-    Window ends are cut into blocks of one window length. Every window ending
-    in block b reads only occurrences from blocks b-1 and b, so a tag's count
-    there bounds its count in each of those windows. A tag is skipped for block
-    b when that bound is at most ``eps`` times the smallest total W of the
-    block's windows. A skipped tag has t <= eps * W, so it is never one the
-    answer must list (those have t > T10 + 2 eps W), and every count that is
-    reported is exact. Most tags of a busy feed are rare, so far fewer
-    (tag, window) rows are built than for the exact ranking.
+    """Top k tags of every window ending each second, within an additive error of eps * W.
+
+    On top of the exact candidate rule of :func:`rank_candidates`, a tag is
+    skipped for a block of windows when its count over the whole span those
+    windows read is at most ``eps`` times the smallest window total W of the
+    block. A skipped tag has t <= eps * W in every such window, so it is never
+    one the answer must list (those have t > T10 + 2 eps W); every count that is
+    reported is exact. In a busy feed most tags are rare, so far fewer
+    (tag, window) rows are built.
     """
     occ = tag_occurrence_times(statuses, ts_col)
-    block = F.floor(F.unix_micros("ts") / F.lit(length_s * 1_000_000)).cast("long")
-    per_block = occ.groupBy(F.col("tag").alias("_key"), block.alias("_blk")).agg(F.count(F.lit(1)).alias("c"))
-    # A tag's occurrences in blocks b-1 and b, for the windows ending in block b.
-    bound = (
-        per_block.select("_key", F.explode(F.array(F.col("_blk"), F.col("_blk") + 1)).alias("_b"), "c")
-        .groupBy("_key", "_b")
-        .agg(F.sum("c").alias("c_sup"))
-    )
-    # Smallest window total of each block, from the totals' change points.
-    totals = sliding_counts(occ.select(F.lit("*").alias("_all"), "ts"), "_all", "ts", length_s, 1, bucket_s=length_s)
-    w_min = totals.groupBy(F.floor(F.unix_seconds("window_end") / F.lit(length_s)).cast("long").alias("_b")).agg(
-        F.min("n").alias("w_min")
-    )
-    keep = bound.join(w_min, "_b").where(F.col("c_sup") > F.lit(eps) * F.col("w_min")).select("_key", "_b")
-    counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=length_s, keep=keep)
+    keep = rank_candidates(occ, k, length_s, block_s, eps=eps)
+    counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=block_s, keep=keep)
     return top_tags_per_window(counts, k)
