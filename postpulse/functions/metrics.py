@@ -28,7 +28,7 @@ def percent_half_up(part: Column | str, other: Column | str) -> Column:
 
 
 def percent_truncated_compat(part: Column | str, other: Column | str) -> Column:
-    """The percent as the original summary job computed it.
+    """A compatibility percent for summaries published with two-decimal ratios.
 
     r = p / (p + o) as a double, rounded half up to two decimals (on the shortest
     decimal form of the double), multiplied by 100 in double arithmetic and

@@ -37,7 +37,7 @@ def sentiment_summary(spark: SparkSession, base_dir: str, model: str = DEFAULT_M
 
 
 def sentiment_summary_compat(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """The same summary with the original job's truncated percent."""
+    """The same summary with the two-decimal, truncated compatibility percent."""
     return sm.annotation_summary(tb.tweet_annotations(spark, base_dir), model, compat=True)
 
 
