@@ -39,7 +39,7 @@ def valid_labelled(raw: DataFrame) -> DataFrame:
         F.col("polarity").cast("int").alias("polarity"),
         "text",
         "posted_at",
-        F.col("ids").cast("long").alias("source_id"),
+        F.col("ids").try_cast("long").alias("source_id"),
         "query",
         "user",
     )
