@@ -106,7 +106,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 # --- followed terms ---------------------------------------------------------
 
 
-def _term_list(watch_terms: DataFrame, max_terms: int) -> list[tuple[int, str]] | None:
+def term_list(watch_terms: DataFrame, max_terms: int) -> list[tuple[int, str]] | None:
     rows = watch_terms.select("term_id", "term").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         return None
@@ -163,11 +163,11 @@ def term_matches(
     posts = statuses
     if dedup:
         posts = distinct_statuses(statuses, ["text"] + [c for c in cols if c != "text"])
-    terms = _term_list(watch_terms, MAX_INLINE_TERMS)
+    terms = term_list(watch_terms, MAX_INLINE_TERMS)
     if terms is not None:
         ids = matched_term_ids("text", terms)
     else:
-        many = _term_list(watch_terms, MAX_AUTOMATON_TERMS)
+        many = term_list(watch_terms, MAX_AUTOMATON_TERMS)
         if many is None:
             raise ValueError(f"more than {MAX_AUTOMATON_TERMS} followed terms")
         ids = _aho_corasick_matcher(many)(F.col("text"))
