@@ -162,9 +162,18 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return fd.quarantine(tb.feed_messages(spark, base_dir))
 
 
-def feed_apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
+def feed_apply_deletes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingested statuses without those named by any delete notice.
+
+    With ``out_dir`` the clean, quarantine and notice tables are written there
+    and the deletes are applied to the stored clean table, which is returned.
+    """
     msgs = tb.feed_messages(spark, base_dir)
-    return fd.apply_deletes(fd.ingest(msgs), fd.delete_notices(msgs))
+    if out_dir is None:
+        return fd.apply_deletes(fd.ingest(msgs), fd.delete_notices(msgs))
+    fd.write_ingest(msgs, out_dir)
+    fd.apply_stored_deletes(spark, out_dir)
+    return fd.read_clean_table(spark, out_dir)
 
 
 # --- hashtags ---------------------------------------------------------------------------

@@ -129,7 +129,7 @@ def test_clean_and_quarantine_tables_are_written(spark, sf0001, tmp_path):
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == jobs.labelled_quarantine(spark, sf0001).count()
     feed_out = os.path.join(str(tmp_path), "feed")
     clean = jobs.feed_ingest(spark, sf0001, out_dir=feed_out)
-    assert_same(spark_rows(spark.read.parquet(os.path.join(feed_out, "clean"))), spark_rows(clean), "clean table")
+    assert_same(spark_rows(fd.read_clean_table(spark, feed_out)), spark_rows(clean), "clean table")
     assert spark.read.parquet(os.path.join(feed_out, "quarantine")).count() == jobs.feed_quarantine(spark, sf0001).count()
     assert spark.read.parquet(os.path.join(feed_out, "deletes")).count() >= 0
 
@@ -145,3 +145,25 @@ def test_accuracy_job_writes_csv_per_model(spark, sf0001, tmp_path):
     back = coll.read_csv(spark, out, schema)
     counts = {r.model: r["count"] for r in back.groupBy("model").count().collect()}
     assert counts == {m: n for m, n in acc.items() if n > 0}
+
+
+def test_deletes_remove_stored_rows(spark, sf001, tmp_path):
+    from postpulse import jobs
+
+    out = os.path.join(str(tmp_path), "feed")
+    stored = jobs.feed_apply_deletes(spark, sf001, out_dir=out)
+    assert_same(spark_rows(stored), spark_rows(jobs.feed_apply_deletes(spark, sf001)), "stored deletes")
+    # Running the deletes again changes nothing.
+    fd.apply_stored_deletes(spark, out)
+    assert_same(spark_rows(fd.read_clean_table(spark, out)), spark_rows(stored), "idempotent")
+
+
+def test_delete_by_key_empties_a_partition(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "t")
+    w1 = dt.datetime(2025, 1, 1, 0, 5)
+    w2 = dt.datetime(2025, 1, 2, 0, 5)
+    rows = spark.createDataFrame([(1, w1, "a", "p"), (2, w2, "b", "n"), (3, w2, "c", "n")], ex.KEYWORD_ROW_SCHEMA)
+    ex.merge_by_key(spark, rows, path, ["status_id", "window_end"])
+    doomed = spark.createDataFrame([(1,), (3,), (99,)], "status_id long")
+    ex.delete_by_key(spark, path, doomed, ["status_id"])
+    assert sorted(r.status_id for r in ex.read_merged(spark, path).collect()) == [2]
