@@ -83,6 +83,33 @@ def top_k_per_end(codes: np.ndarray, ends: np.ndarray, counts: np.ndarray, k: in
     return order[rank < k]
 
 
+def candidate_keys(keys: np.ndarray, secs: np.ndarray, cnts: np.ndarray, length: int, lo: int, hi: int, k: int, block: int = 60) -> np.ndarray:
+    """Keys that can still be among the k largest counts of a window ending in (lo, hi].
+
+    Windows ending in block b (ends b*block .. b*block+block-1) all contain the
+    whole blocks b-n+1 .. b-1 and lie within blocks b-n .. b (n = length /
+    block), which bound each key's count from below and above. A key whose
+    upper bound is below the k-th largest lower bound of every block it
+    touches is beaten by k keys in each window and is never among the top k.
+    """
+    if length % block or len(keys) == 0:
+        return np.unique(keys)
+    n = length // block
+    per = pd.DataFrame({"key": keys, "j": secs // block, "c": cnts}).groupby(["key", "j"], as_index=False)["c"].sum()
+    parts = []
+    for d in range(n + 1):
+        parts.append(pd.DataFrame({"key": per["key"], "b": per["j"] + d, "upper": per["c"], "lower": per["c"] if 1 <= d <= n - 1 else 0}))
+    bounds = pd.concat(parts, ignore_index=True).groupby(["key", "b"], as_index=False)[["upper", "lower"]].sum()
+    bounds = bounds[(bounds["b"] >= (lo + 1) // block) & (bounds["b"] <= hi // block)]
+    if len(bounds) == 0:
+        return np.empty(0, dtype=keys.dtype)
+    ranked = bounds.sort_values(["b", "lower"], ascending=[True, False], kind="stable")
+    kth = ranked.groupby("b", sort=False)["lower"].nth(k - 1)
+    kth_by_block = pd.Series(kth.to_numpy(), index=ranked.loc[kth.index, "b"].to_numpy())
+    threshold = bounds["b"].map(kth_by_block).fillna(0).to_numpy()
+    return np.unique(bounds["key"].to_numpy()[bounds["upper"].to_numpy() >= threshold])
+
+
 def _make_update(length: int, key_col: str, top_k: int | None = None):
     def update(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         hi = int(state.getCurrentWatermarkMs() // 1000)
@@ -112,9 +139,15 @@ def _make_update(length: int, key_col: str, top_k: int | None = None):
         if hi > emitted:
             # Codes sorted like the key strings (code-point order), so ties
             # between keys break the same way as in Spark.
-            codes, uniques = pd.factorize(cur["key"].to_numpy(), sort=True)
+            emit = cur
+            if top_k is not None:
+                keep = candidate_keys(
+                    emit["key"].to_numpy(), emit["sec"].to_numpy("int64"), emit["cnt"].to_numpy("int64"), length, int(emitted), hi, top_k
+                )
+                emit = emit[emit["key"].isin(keep)]
+            codes, uniques = pd.factorize(emit["key"].to_numpy(), sort=True)
             rc, ends, counts = window_runs(
-                codes.astype("int64"), cur["sec"].to_numpy("int64"), cur["cnt"].to_numpy("int64"), length, int(emitted), hi
+                codes.astype("int64"), emit["sec"].to_numpy("int64"), emit["cnt"].to_numpy("int64"), length, int(emitted), hi
             )
             if top_k is not None and len(ends):
                 idx = top_k_per_end(rc, ends, counts, top_k)

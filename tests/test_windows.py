@@ -137,3 +137,25 @@ def test_pruned_trending_equals_full_ranking(spark):
     full = ht.trending_hashtags(st, block_s=0)
     pruned = ht.trending_hashtags(st, block_s=60)
     assert sorted(full.collect()) == sorted(pruned.collect())
+
+
+def test_candidate_keys_keep_every_top_key():
+    from postpulse.streaming.sliding import candidate_keys
+
+    rnd = random.Random(9)
+    keys = np.array([f"#k{rnd.randrange(40)}" if rnd.random() < 0.7 else "#hot" for _ in range(800)], dtype=object)
+    secs = np.array([rnd.randrange(0, 1500) for _ in range(800)], dtype="int64")
+    c = Counter(zip(keys.tolist(), secs.tolist()))
+    k_arr = np.array([k for k, _ in c], dtype=object)
+    s_arr = np.array([s for _, s in c], dtype="int64")
+    n_arr = np.array(list(c.values()), dtype="int64")
+    lo, hi = 100, 1700
+    keep = set(candidate_keys(k_arr, s_arr, n_arr, 300, lo, hi, 3).tolist())
+    for e in range(lo + 1, hi + 1):
+        counts = Counter()
+        for (k, s), n in c.items():
+            if e - 300 <= s < e:
+                counts[k] += n
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        assert {k for k, _ in top} <= keep, e
+    assert len(keep) < len(set(keys.tolist()))
