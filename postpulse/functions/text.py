@@ -71,3 +71,10 @@ def contains_literal(text: Column | str, keyword: str | Column) -> Column:
     t = _col(text)
     kw = keyword if isinstance(keyword, Column) else F.lit(keyword)
     return t.contains(kw)
+
+
+def mentions(text: Column | str) -> Column:
+    """Handles mentioned in the text: ``@`` followed by letters, digits or ``_``,
+    folded to lower case (handles are case-insensitive); repeats kept."""
+    found = F.regexp_extract_all(_col(text), F.lit(r"@([A-Za-z0-9_]+)"), 1)
+    return F.transform(found, lambda h: fold_ascii(h))

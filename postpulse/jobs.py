@@ -390,3 +390,13 @@ def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def retweet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeats and repeating authors per repeated status."""
     return ht.retweet_counts(tb.statuses(spark, base_dir))
+
+
+def mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mentions and mentioning statuses per handle."""
+    return ht.mention_counts(tb.statuses(spark, base_dir))
+
+
+def language_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon classes and percent positive per feed language."""
+    return sm.language_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))

@@ -268,3 +268,14 @@ def trending_hashtags_approx(
     keep = rank_candidates(occ, k, length_s, block_s, eps=eps)
     counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=block_s, keep=keep)
     return top_tags_per_window(counts, k)
+
+
+def mention_counts(statuses: DataFrame) -> DataFrame:
+    """(handle, mentions, statuses): how often each handle is mentioned, and in how many statuses."""
+    from postpulse.functions.text import mentions
+
+    posts = distinct_statuses(statuses, ["text"])
+    rows = posts.select("status_id", F.explode(mentions("text")).alias("handle"))
+    return rows.groupBy("handle").agg(
+        F.count(F.lit(1)).alias("mentions"), F.countDistinct("status_id").alias("statuses")
+    )

@@ -106,3 +106,18 @@ def author_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count_if(F.col("label").isNull()).alias("unlabelled"),
     )
     return out.withColumn("pct_positive", percent_half_up("positive", "negative"))
+
+
+def language_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per feed language (null is its own group): lexicon classes and percent positive."""
+    from postpulse.functions.metrics import percent_half_up
+
+    posts = distinct_statuses(statuses, ["lang", "text"])
+    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    out = scored.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),
+        F.count_if(F.col("label") == lx.NEGATIVE).alias("negative"),
+        F.count_if(F.col("label") == lx.NEUTRAL).alias("neutral"),
+    )
+    return out.withColumn("pct_positive", percent_half_up("positive", "negative"))

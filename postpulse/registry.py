@@ -57,6 +57,8 @@ JOBS = {
     "pretrained_model_annotate": jobs.pretrained_model_annotate,
     "author_sentiment": jobs.author_sentiment,
     "retweet_counts": jobs.retweet_counts,
+    "mention_counts": jobs.mention_counts,
+    "language_sentiment": jobs.language_sentiment,
     "trending_hashtags_stream": stream_jobs.trending_hashtags_stream,
     "trending_hashtags_event_time_stream": stream_jobs.trending_hashtags_event_time_stream,
     "keyword_sentiment_stream": stream_jobs.keyword_sentiment_stream,
