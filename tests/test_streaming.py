@@ -106,3 +106,39 @@ def test_console_sink_runs(spark, sf0001, work):
     q.awaitTermination()
     assert q.exception() is None
     assert sum(p["numInputRows"] for p in q.recentProgress) > 0
+
+
+def test_copies_in_later_batches_count_once(spark, work):
+    import datetime as dt
+
+    from postpulse.sources.tables import STATUSES
+    from postpulse.streaming.sources import status_stream
+
+    t0 = dt.datetime(2025, 3, 10, 0, 0, 0)
+
+    def row(i, s, text):
+        t = t0 + dt.timedelta(seconds=s)
+        return (i, t, t, 1, "u", text, "en", None, None, None)
+
+    # Made-up posts; the second file redelivers two posts of the first.
+    first = [row(1, 1, "#a #b"), row(2, 5, "#a"), row(3, 200, "#c #a")]
+    second = [row(2, 5, "#a"), row(3, 200, "#c #a"), row(4, 400, "#b"), row(5, 700, "#a")]
+    landing = os.path.join(work, "landing")
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, STATUSES).coalesce(1).write.parquet(os.path.join(work, f"staging{i}"))
+        name = next(f for f in os.listdir(os.path.join(work, f"staging{i}")) if f.endswith(".parquet"))
+        os.makedirs(landing, exist_ok=True)
+        target = os.path.join(landing, f"part-{i}.parquet")
+        os.replace(os.path.join(work, f"staging{i}", name), target)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    q = sj.start_trending_hashtags(status_stream(spark, landing), os.path.join(work, "out"), os.path.join(work, "ck"), trigger=None)
+    sj.run_to_end(q)
+    got = sj.read_trending(spark, os.path.join(work, "out"))
+    everything = spark.createDataFrame(first + second, STATUSES)
+    latest = t0 + dt.timedelta(seconds=700)
+    exp = ht.trending_hashtags(everything).where(F.col("window_end") <= F.lit(latest))
+    assert_same(spark_rows(got), spark_rows(exp), "copies across batches")
+    counts_q = sj.start_hashtag_counts(status_stream(spark, landing), os.path.join(work, "counts"), os.path.join(work, "ck2"), trigger=None)
+    sj.run_to_end(counts_q)
+    got_counts = sj.read_hashtag_counts(spark, os.path.join(work, "counts"))
+    assert sorted((r.tag, r.n) for r in got_counts.collect()) == [("#a", 4), ("#b", 2), ("#c", 1)]
