@@ -67,6 +67,7 @@ def start_trending_hashtags(
     length_s: int = 300,
     slide_s: int = 1,
     buckets: int | None = None,
+    salted: bool = False,
 ) -> StreamingQuery:
     """Top k tags of every sliding window, written once per window after it closes.
 
@@ -76,7 +77,7 @@ def start_trending_hashtags(
     :mod:`postpulse.streaming.sliding`; other slides use Spark's sliding window
     over per-slide panes.
     """
-    deduped = pl.distinct_arrivals(statuses, ts_col, lateness_s)
+    deduped = pl.distinct_arrivals(statuses, ts_col, lateness_s, salted=salted)
     if buckets is None:
         # One state bucket per shuffle partition: parallel enough, and each
         # bucket holds enough tags per window for its local top k to prune.
@@ -138,6 +139,7 @@ def start_keyword_sentiment(
     view: str | None = LATEST_VIEW,
     scorer=None,
     ts_col: str = "received_at",
+    salted: bool = False,
 ) -> StreamingQuery:
     """Scored keyword matches stored once per closed 30-minute window.
 
@@ -146,7 +148,7 @@ def start_keyword_sentiment(
     (without the stamp) as the global temporary view ``view``. Matches are
     scored once, before they are placed in their six windows.
     """
-    deduped = pl.distinct_arrivals(statuses, ts_col)
+    deduped = pl.distinct_arrivals(statuses, ts_col, salted=salted)
     scored = pl.scored_matches(deduped, lexicon, keyword, scorer)
     rows = pl.windowed_matches(scored, ts_col)
 
@@ -293,9 +295,11 @@ def sentiment_summary_stream(spark: SparkSession, base_dir: str, work_dir: str |
 # --- archive and followed terms ----------------------------------------------------------
 
 
-def start_statuses_archive(statuses: DataFrame, archive_dir: str, checkpoint: str, trigger: str | None = TRENDING_TRIGGER) -> StreamingQuery:
+def start_statuses_archive(
+    statuses: DataFrame, archive_dir: str, checkpoint: str, trigger: str | None = TRENDING_TRIGGER, salted: bool = False
+) -> StreamingQuery:
     """Each status once, in Parquet split by UTC day of posting; the file sink commits exactly once."""
-    deduped = pl.distinct_arrivals(statuses).withColumn("day", F.to_date("created_at"))
+    deduped = pl.distinct_arrivals(statuses, salted=salted).withColumn("day", F.to_date("created_at"))
     return _writer(deduped, checkpoint, trigger).format("parquet").partitionBy("day").start(archive_dir)
 
 

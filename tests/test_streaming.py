@@ -142,3 +142,21 @@ def test_copies_in_later_batches_count_once(spark, work):
     sj.run_to_end(counts_q)
     got_counts = sj.read_hashtag_counts(spark, os.path.join(work, "counts"))
     assert sorted((r.tag, r.n) for r in got_counts.collect()) == [("#a", 4), ("#b", 2), ("#c", 1)]
+
+
+def test_salted_dedup_equals_plain(spark, sf001, work):
+    from postpulse.streaming import pipelines as pl
+    from postpulse.streaming.sources import status_stream
+
+    def run(salted, name):
+        stream = pl.distinct_arrivals(status_stream(spark, sf001, glob="statuses.parquet"), salted=salted)
+        q = (
+            stream.select("status_id").writeStream.format("memory").queryName(name)
+            .option("checkpointLocation", os.path.join(work, name)).trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+        return sorted(r.status_id for r in spark.table(name).collect())
+
+    plain = run(False, "dedup_plain_" + uuid.uuid4().hex[:6])
+    salted = run(True, "dedup_salted_" + uuid.uuid4().hex[:6])
+    assert plain == salted and len(plain) == len(set(plain))
