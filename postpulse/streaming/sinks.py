@@ -70,3 +70,32 @@ def start_console(df: DataFrame, checkpoint: str, output_mode: str = "append", r
     )
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def compact_batches(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    time_col: str,
+    schema: T.StructType | None = None,
+    fmt: str = "parquet",
+    rows_per_file: int = 5_000_000,
+) -> DataFrame:
+    """Fold the per-batch folders under ``path`` into one table at ``out_dir``, split by hour.
+
+    A stream with a one-second trigger writes many small batch folders; this
+    maintenance job rewrites them as a Parquet table partitioned by the UTC hour
+    of ``time_col`` (files capped at ``rows_per_file`` rows), into a new folder,
+    leaving the batch folders as they are. Returns the compacted table.
+    """
+    rows = read_batches(spark, path, schema, fmt).drop(BATCH_COL)
+    hour = F.date_format(F.date_trunc("hour", time_col), "yyyy-MM-dd-HH")
+    (
+        rows.withColumn("hour", hour)
+        .repartition("hour")
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("hour")
+        .parquet(out_dir)
+    )
+    return spark.read.parquet(out_dir).drop("hour")

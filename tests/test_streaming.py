@@ -160,3 +160,11 @@ def test_salted_dedup_equals_plain(spark, sf001, work):
     plain = run(False, "dedup_plain_" + uuid.uuid4().hex[:6])
     salted = run(True, "dedup_salted_" + uuid.uuid4().hex[:6])
     assert plain == salted and len(plain) == len(set(plain))
+
+
+def test_compacted_batches_equal_the_stream_output(spark, sf0001, work):
+    from postpulse.streaming.sinks import compact_batches
+
+    got = sj.trending_hashtags_stream(spark, sf0001, work)
+    compacted = compact_batches(spark, os.path.join(work, "out"), os.path.join(work, "compacted"), "window_end")
+    assert_same(spark_rows(compacted.select("window_end", "rank", "tag", "n")), spark_rows(got), "compacted")
