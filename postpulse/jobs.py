@@ -72,18 +72,22 @@ def score_by_position(spark: SparkSession, base_dir: str, collection: str = "lab
 
 
 def annotation_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentence labels of each stored annotation, in order."""
     return ann.annotation_labels(tb.tweet_annotations(spark, base_dir))
 
 
 def first_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text and first sentence label of each annotated document."""
     return ann.first_labels(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir))
 
 
 def label_distribution(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Documents per distinct label array for one model, ranked."""
     return ann.label_distribution(tb.tweet_annotations(spark, base_dir), model)
 
 
 def annotation_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per annotated sentence: offsets, label and positive confidence."""
     return ann.annotation_sentences(tb.tweet_annotations(spark, base_dir))
 
 
@@ -91,6 +95,7 @@ def annotation_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluated documents with their polarity, first label and error flag."""
     return ev.evaluation_rows(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir))
 
 
@@ -122,14 +127,17 @@ def evaluation_csv_export(
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Annotated documents per model, true polarity and first label."""
     return ev.confusion_matrix(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir))
 
 
 def lexicon_accuracy_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the lexicon labels on the labelled corpus."""
     return ev.lexicon_accuracy(tb.labelled_tweets(spark, base_dir), tb.lexicon(spark, base_dir))
 
 
 def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of shared documents on which two models' first labels agree."""
     return ev.model_agreement(tb.tweet_annotations(spark, base_dir))
 
 
@@ -145,6 +153,7 @@ def labelled_validate(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def labelled_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows failing validation, with the first rule broken."""
     raw = coll.scan_collection(spark, base_dir, "labelled_tweets", schema=tb.LABELLED_TWEETS)
     return va.labelled_quarantine(raw)
 
@@ -159,6 +168,7 @@ def feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages that are neither a valid status nor a notice, with the reason."""
     return fd.quarantine(tb.feed_messages(spark, base_dir))
 
 
@@ -180,34 +190,42 @@ def feed_apply_deletes(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def hashtag_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per hashtag occurrence with its position in the status."""
     return ht.hashtag_occurrences(tb.statuses(spark, base_dir))
 
 
 def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every hashtag over distinct statuses."""
     return ht.hashtag_counts(tb.statuses(spark, base_dir))
 
 
 def hashtag_counts_approx(spark: SparkSession, base_dir: str, support: float = 0.001) -> DataFrame:
+    """Counts of the hashtags holding at least a given share of all occurrences."""
     return ht.hashtag_counts_approx(tb.statuses(spark, base_dir), support)
 
 
 def hashtag_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statuses holding each pair of different hashtags."""
     return ht.hashtag_pairs(tb.statuses(spark, base_dir))
 
 
 def hashtag_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon classes and percent positive of the statuses using each hashtag."""
     return ht.hashtag_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))
 
 
 def hashtag_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct authors per posting hour and hashtag."""
     return ht.hashtag_reach_approx(tb.statuses(spark, base_dir))
 
 
 def hashtag_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtag counts in every 300-second window ending each second."""
     return ht.hashtag_sliding_counts(tb.statuses(spark, base_dir))
 
 
 def trending_hashtags(spark: SparkSession, base_dir: str, k: int = ht.TOP_K) -> DataFrame:
+    """Top ten hashtags of every 300-second window ending each second."""
     return ht.trending_hashtags(tb.statuses(spark, base_dir), k=k)
 
 
@@ -222,10 +240,12 @@ def trending_now(spark: SparkSession, base_dir: str, view: str = "trending_now")
 
 
 def trending_hashtags_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trending hashtags by posting time, ignoring posts over an hour late."""
     return ht.trending_hashtags_event_time(tb.statuses(spark, base_dir))
 
 
 def keyword_top_hashtags(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The ten hashtags used most in statuses mentioning the keyword."""
     return ht.keyword_top_hashtags(tb.statuses(spark, base_dir), keyword)
 
 
@@ -233,37 +253,45 @@ def keyword_top_hashtags(spark: SparkSession, base_dir: str, keyword: str = DEFA
 
 
 def keyword_filter(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Statuses whose text contains the keyword."""
     return kw.keyword_filter(tb.statuses(spark, base_dir), keyword)
 
 
 def keyword_windows(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """The six 30-minute windows holding each keyword match."""
     return kw.keyword_windows(tb.statuses(spark, base_dir), keyword)
 
 
 def keyword_sentiment(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Scored keyword matches in each 30-minute window, ending every 5 minutes, that holds them."""
     return kw.keyword_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), keyword)
 
 
 def keyword_window_summary(spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Lexicon classes of keyword matches per 30-minute window."""
     return kw.keyword_window_summary(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), keyword)
 
 
 def latest_window_view(
     spark: SparkSession, base_dir: str, keyword: str = DEFAULT_KEYWORD, view: str = "textWithSentiment"
 ) -> DataFrame:
+    """Scored keyword matches of the latest closed window, published as a view."""
     rows = kw.latest_window_rows(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), keyword)
     return kw.publish_view(rows, view)
 
 
 def hourly_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon classes and percent positive per posting hour."""
     return sm.hourly_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))
 
 
 def watch_term_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statuses containing each followed term."""
     return kw.watch_term_matches(tb.statuses(spark, base_dir), tb.watch_terms(spark, base_dir))
 
 
 def watch_term_window_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lexicon classes of each followed term's matches per 30-minute window."""
     return kw.watch_term_window_sentiment(
         tb.statuses(spark, base_dir), tb.watch_terms(spark, base_dir), tb.lexicon(spark, base_dir)
     )

@@ -120,6 +120,7 @@ def start_trending_event_time(
 
 
 def trending_hashtags_event_time_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Trending hashtags by posting time from the status stream, an hour of lateness allowed."""
     work = work_dir or run_dir(spark, "trending_hashtags_event_time")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     run_to_end(start_trending_event_time(source, f"{work}/out", f"{work}/checkpoint", trigger=None))
@@ -184,6 +185,7 @@ def read_keyword_collection(spark: SparkSession, collection_dir: str) -> DataFra
 
 
 def keyword_sentiment_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None, keyword: str = "Boston") -> DataFrame:
+    """Scored keyword matches stored per closed 30-minute window, from the status stream."""
     work = work_dir or run_dir(spark, "keyword_sentiment_stream")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     q = start_keyword_sentiment(source, tb.lexicon(spark, base_dir), f"{work}/collection", f"{work}/checkpoint", keyword, trigger=None)
@@ -219,6 +221,7 @@ def start_keyword_once(
 
 
 def keyword_sentiment_once(spark: SparkSession, base_dir: str, work_dir: str | None = None, keyword: str = "Boston") -> DataFrame:
+    """Each keyword match stored once, scored, from the status stream."""
     from pyspark.sql import types as T
 
     work = work_dir or run_dir(spark, "keyword_sentiment_once")
@@ -259,6 +262,7 @@ def read_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hashtag_counts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running hashtag counts kept up to date while statuses stream in."""
     work = work_dir or run_dir(spark, "hashtag_counts_stream")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     run_to_end(start_hashtag_counts(source, f"{work}/out", f"{work}/checkpoint", trigger=None))
@@ -286,6 +290,7 @@ def start_sentiment_summary(
 
 
 def sentiment_summary_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The three summary metrics kept up to date while statuses stream in."""
     work = work_dir or run_dir(spark, "sentiment_summary_stream")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     run_to_end(start_sentiment_summary(source, tb.lexicon(spark, base_dir), f"{work}/out", f"{work}/checkpoint", trigger=None))
@@ -304,6 +309,7 @@ def start_statuses_archive(
 
 
 def statuses_archive(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each streamed status archived once, split by posting day."""
     work = work_dir or run_dir(spark, "statuses_archive")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     run_to_end(start_statuses_archive(source, f"{work}/archive", f"{work}/checkpoint", trigger=None))
@@ -320,6 +326,7 @@ def start_watch_term_sentiment(
 
 
 def watch_term_sentiment_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-term window counts appended as windows close, from the status stream."""
     work = work_dir or run_dir(spark, "watch_term_sentiment_stream")
     source = status_stream(spark, base_dir, glob="statuses.parquet")
     q = start_watch_term_sentiment(
@@ -369,6 +376,7 @@ def read_clean_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def feed_ingest_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Clean statuses ingested from the feed read as a stream."""
     work = work_dir or run_dir(spark, "feed_ingest_stream")
     source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
     for q in start_feed_ingest(source, f"{work}/out", f"{work}/checkpoint", trigger=None):
