@@ -6,10 +6,10 @@ from the operator's results, so that two runs can be compared row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import byte_bpe, token_counts, token_files
+from postpulse.llm import byte_bpe, secret_scan, token_counts, token_files
 from postpulse.llm.tables import documents
 from postpulse.llm.vocab import vocabulary_path
 from postpulse.session import run_dir
@@ -47,3 +47,24 @@ def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Scan all documents for secrets with a new ledger; counts and spans of each."""
+    versions = documents(spark, tables).select("doc_id", "text")
+    found = secret_scan.scan_versions(versions, run_dir(spark, "secret_ledger"), path_col="doc_id")
+    spans = F.array_join(
+        F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ","
+    )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("path").alias("doc_id"),
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(spans, 256).alias("base_sha256"),
+        spans.alias("spans"),
+    )
