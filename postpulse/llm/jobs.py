@@ -9,8 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import byte_bpe, secret_scan, token_counts, token_files
-from postpulse.llm.tables import documents
+from postpulse.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    secret_scan,
+    token_counts,
+    token_files,
+)
+from postpulse.llm.tables import documents, read
 from postpulse.llm.vocab import vocabulary_path
 from postpulse.session import run_dir
 
@@ -68,3 +76,18 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(spans, 256).alias("base_sha256"),
         spans.alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents by exact Jaccard links on five-word shingles."""
+    return jaccard_join.duplicate_groups(documents(spark, tables))
+
+
+def site_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that spread over many sites."""
+    return line_dedup.remove_widespread_lines(documents(spark, tables))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every test item found in a document, edited copies included."""
+    return decontamination.contaminated(documents(spark, tables), read(spark, tables, "benchmark"))
