@@ -13,6 +13,7 @@ from postpulse.llm import (
     byte_bpe,
     decontamination,
     jaccard_join,
+    language_id,
     line_dedup,
     secret_scan,
     token_counts,
@@ -85,9 +86,24 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that spread over many sites."""
-    return line_dedup.remove_widespread_lines(documents(spark, tables))
+    return line_dedup.remove_widespread_lines(
+        documents(spark, tables).select("doc_id", "source", "text")
+    )
 
 
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Every test item found in a document, edited copies included."""
     return decontamination.contaminated(documents(spark, tables), read(spark, tables, "benchmark"))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by the checksum of their id, is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language after training on the labelled ones."""
+    docs = documents(spark, tables)
+    excerpts = language_id.labelled_excerpts(docs.where(~held_out()), "text", "lang")
+    found = language_id.identify(docs, language_id.fit(excerpts))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "position_share")

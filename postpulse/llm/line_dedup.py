@@ -62,6 +62,32 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
 
 
+def document_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """(id, spread): the widespread lines' hashes of each document in ``docs`` (id,
+    site, text) that has any."""
+    return (
+        _site_lines(docs)
+        .where(F.col("id").isNotNull())
+        .join(widespread_lines(docs, min_sites), "line_hash")
+        .groupBy("id")
+        .agg(F.collect_set("line_hash").alias("spread"))
+    )
+
+
+def without_lines(text: Column, spread: Column, most_removed: float = MOST_REMOVED) -> Column:
+    """``text`` without the lines whose hashes are in ``spread`` (null: none), or whole
+    where more than ``most_removed`` of it would go."""
+    kept = F.array_join(
+        F.filter(
+            _lines(text),
+            lambda line: ~F.array_contains(spread, F.xxhash64(line)) | (F.trim(line) == ""),
+        ),
+        "\n",
+    )
+    enough = F.char_length(kept) >= F.char_length(text) * (1 - most_removed)
+    return F.when(spread.isNotNull() & enough, kept).otherwise(text)
+
+
 def remove_widespread_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -70,32 +96,14 @@ def remove_widespread_lines(
     min_sites: int = MIN_SITES,
     most_removed: float = MOST_REMOVED,
 ) -> DataFrame:
-    """One row per document: ``id_col``, ``text_col`` without boilerplate lines, and
-    ``n_removed``, the number of lines that went."""
+    """``docs`` with all its columns, ``text_col`` without boilerplate lines."""
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(text_col).alias("text")
     )
-    spread = widespread_lines(rows, min_sites)
-    hits = (
-        _site_lines(rows)
-        .where(F.col("id").isNotNull())
-        .join(spread, "line_hash")
-        .groupBy("id")
-        .agg(F.collect_set("line_hash").alias("spread"))
-    )
-    kept = F.filter(
-        _lines(F.col("text")),
-        lambda line: ~F.array_contains("spread", F.xxhash64(line)) | (F.trim(line) == ""),
-    )
-    cut = rows.join(hits, "id", "left").withColumn(
-        "kept", F.when(F.col("spread").isNotNull(), kept)
-    )
-    left = F.array_join("kept", "\n")
-    removes = F.col("kept").isNotNull() & (
-        F.char_length(left) >= F.char_length("text") * (1 - most_removed)
-    )
-    return cut.select(
-        F.col("id").alias(id_col),
-        F.when(removes, left).otherwise(F.col("text")).alias(text_col),
-        F.when(removes, F.size(_lines(F.col("text"))) - F.size("kept")).otherwise(0).alias("n_removed"),
+    found = document_boilerplate(rows, min_sites).alias("found")
+    text = without_lines(F.col(f"docs.{text_col}"), F.col("found.spread"), most_removed)
+    return (
+        docs.alias("docs")
+        .join(found, F.col(f"docs.{id_col}") == F.col("found.id"), "left")
+        .select(*(text.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))
     )
