@@ -47,6 +47,12 @@ class Table:
         gaps, frequencies = np.frombuffer(zlib.decompress(data), "<u4").reshape(2, -1)
         return cls(bits, np.cumsum(gaps, dtype=np.uint32), frequencies)
 
+    def ranks(self) -> np.ndarray:
+        """The place in the table of each id that is in it."""
+        out = np.zeros(int(self.symbols[-1]) + 1, np.uint32)
+        out[self.symbols] = np.arange(len(self.symbols))
+        return out
+
     def starts(self) -> np.ndarray:
         return np.cumsum(self.frequencies, dtype=np.uint64) - self.frequencies
 
@@ -56,7 +62,7 @@ def encode_block(ids: np.ndarray, table: Table) -> dict:
     n = len(ids)
     lanes = max(1, min(MAX_LANES, n // 64))
     steps = -(-n // lanes)
-    rank = np.searchsorted(table.symbols, ids)
+    rank = table.ranks()[ids]
     rank = np.concatenate([rank, np.full(steps * lanes - n, rank[-1])]).reshape(steps, lanes)
     frequency = table.frequencies.astype(np.uint64)[rank]
     start = table.starts()[rank]
@@ -120,6 +126,8 @@ class Decoder:
             out[step] = rank
             state = self.frequencies[rank] * (state >> self.bits) + slot - self.starts[rank]
             low = np.flatnonzero(state < LOW)
+            if at + len(low) > len(words):
+                raise ValueError("a block of token ids ends early and cannot match its checksum")
             if len(low):
                 state[low] = (state[low] << WORD) | words[at : at + len(low)]
                 at += len(low)

@@ -13,7 +13,10 @@ empty file set.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from postpulse.llm.vocab import json_tokenizer
 SEGMENT_IDS = 1 << 21
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers, and characters of text it splits at once.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 SPLIT_CHARS = 2_000_000
 
 BLOCK = (
@@ -96,26 +99,78 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = json_tokenizer(tokenizer_file)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian unsigned 32-bit integers."""
-        split = [
-            text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts
-        ]
-        words = set()
-        words.update(*split)
-        missing = list(words.difference(self.known))
-        if len(self.known) + len(missing) > CACHED_WORDS:
-            self.known, missing = {"": b""}, [w for w in words if w]
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        packed = np.array([i for word in ids for i in word], "<u4").tobytes()
-        at = 0
-        for word, own in zip(missing, ids, strict=True):
-            self.known[word] = packed[at : (at := at + 4 * len(own))]
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        get = self.known.get
+        split = [self.words(text) for text in texts]
+        found = [list(map(get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
+        self.learn({words[i] for words, own in zip(split, gaps, strict=True) for i in own})
+        for words, ids, own in zip(split, found, gaps, strict=True):
+            for i in own:
+                ids[i] = self.known[words[i]]
+        return [b"".join(ids) for ids in found]
+
+    @staticmethod
+    def words(text: str) -> list[str]:
+        """The tokenizer ignores case, letter by letter; only a sigma's lower case
+        depends on its neighbours."""
+        text = text if "\u03a3" in text else text.lower()
+        return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words. Letters and the punctuation after them are split from each
+        other by the tokenizer too, so each such part is encoded once."""
+        compound, whole = [], set()
+        for word in words:
+            if word.isalpha():
+                whole.add(word)
+                continue
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha() and len(stem) < len(word):
+                rest = word[len(stem) :]
+                compound.append((word, stem, rest))
+                whole.add(stem)
+                whole.add(rest)
+            else:
+                whole.add(word)
+        whole.difference_update(self.known)
+        letters = [w for w in whole if w.isalpha() and (w.isascii() or _one_pretoken(w))]
+        others = list(whole.difference(letters))
+        # Words of letters alone are one pre-token each: many are encoded as one text,
+        # and the tokens that end a word show where to cut.
+        lines = [" ".join(letters[i : i + 1000]) for i in range(0, len(letters), 1000)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in encoded for i in line.ids], "<u4")
+        cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        packed = ids.tobytes()
+        for word, begin, end in zip(letters, [0, *cuts], cuts, strict=False):
+            self.known[word] = packed[begin:end]
+        for word, own in zip(
+            others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True
+        ):
+            self.known[word] = np.array(own.ids, "<u4").tobytes()
+        for word, stem, rest in compound:
+            self.known[word] = self.known[stem] + self.known[rest]
+
+
+def _one_pretoken(letters: str) -> bool:
+    """Whether a word of letters still is one after the tokenizer's normalisation."""
+    return unicodedata.normalize("NFC", letters.lower()).isalpha()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One per worker, for all of its tasks."""
+    return WordEncoder(tokenizer_file)
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -142,7 +197,7 @@ def _segment_writer(
 
         arrow = to_arrow_schema(schema)
         part = TaskContext.get().partitionId()
-        encoder, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         doc_ids, packed, size, done = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
