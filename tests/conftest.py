@@ -32,13 +32,11 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
+        # Spark takes this setting only when a session starts.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postpulse-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    conf_dir = session.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not session.conf.get("spark.checkpoint.dir", None) and not conf_dir:
-        # Tests only: a session without a shared folder gets a scratch one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postpulse-ckpt-"))
     yield session
     session.stop()
 
