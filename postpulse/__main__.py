@@ -3,8 +3,8 @@
     python -m postpulse JOB --tables DIR [--param NAME=VALUE ...] [--output DIR] [--format parquet|json|csv] [--show N]
 
 Without ``--output`` the first rows are printed; with it the result is written
-there. Parameters are passed to the job as keyword arguments (numbers are
-converted). ``python -m postpulse --list`` lists the jobs.
+there. Parameters are passed to the job as keyword arguments of
+the types that it declares. ``python -m postpulse --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import typing
 
 from postpulse.registry import JOBS
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
+def parameter(job, name: str, text: str):
+    """``text`` as the type that ``job`` declares for its parameter ``name``."""
+    kinds = typing.get_type_hints(job).get(name, str)
+    for kind in typing.get_args(kinds) or (kinds,):
+        if kind in (int, float):
+            return kind(text)
+        if kind is bool:
+            return text.lower() in ("true", "1", "yes")
     return text
 
 
@@ -53,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     params = {}
     for item in args.param:
         name, _, value = item.partition("=")
-        params[name] = _value(value)
+        params[name] = parameter(JOBS[args.job], name, value)
     spark = build_session(f"postpulse-{args.job}", args.master)
     result = JOBS[args.job](spark, args.tables, **params)
     if args.output:

@@ -5,14 +5,9 @@ to a positive term and those equal to a negative term (each occurrence counts).
 More positive hits gives ``positive``, fewer gives ``negative``, equal gives
 ``neutral``; null or blank text has no label and zero hits.
 
-Two physical forms, chosen by the size of the lexicon:
-
-* inline (the default, up to ``MAX_INLINE_TERMS`` terms): the terms become a
-  map literal inside the plan, so scoring is a narrow projection with no
-  shuffle and no join, inside whole-stage code generation;
-* join: beyond that bound the words are exploded, joined to the lexicon
-  (Spark picks broadcast or shuffle by the lexicon's size) and summed back per
-  row key. Only the keys and the hits are shuffled, never the text.
+The words of the lexicon become two constant sets inside the plan, which Spark looks
+up by hash: scoring is a narrow projection without a shuffle, in batch and on streams,
+and a word costs the same whatever the lexicon's size.
 """
 
 from __future__ import annotations
@@ -24,9 +19,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import has_content, words
 
-# Largest lexicon scored through a map literal; larger ones go through a join.
-MAX_INLINE_TERMS = 100_000
-
 POSITIVE = "positive"
 NEGATIVE = "negative"
 NEUTRAL = "neutral"
@@ -40,46 +32,34 @@ class Lexicon:
     negative: tuple[str, ...]
 
     @classmethod
-    def from_table(cls, lexicon_df: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> "Lexicon | None":
-        """Load a (term, polarity) table, or return None if it has more than ``max_terms`` rows.
-
-        At most ``max_terms + 1`` rows are fetched, so an unexpectedly large
-        lexicon never reaches the driver whole.
-        """
+    def from_table(cls, lexicon_df: DataFrame) -> Lexicon:
+        """Load a (term, polarity) table. Only terms of letters a-z can equal a word."""
         rows = (
-            lexicon_df.where(F.col("polarity").isin(POSITIVE, NEGATIVE))
+            lexicon_df.where(F.col("polarity").isin(POSITIVE, NEGATIVE) & F.col("term").rlike("^[a-z]+$"))
             .select("term", "polarity")
-            .limit(max_terms + 1)
+            .distinct()
             .collect()
         )
-        if len(rows) > max_terms:
-            return None
-        pos = sorted({r.term for r in rows if r.polarity == POSITIVE and r.term is not None})
-        neg = sorted({r.term for r in rows if r.polarity == NEGATIVE and r.term is not None})
-        return cls(tuple(pos), tuple(neg))
-
-    def _polarity_map(self) -> Column:
-        keys = list(self.positive) + list(self.negative)
-        values = [1] * len(self.positive) + [-1] * len(self.negative)
-        if not keys:
-            return F.create_map().cast("map<string,int>")
-        return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(v) for v in values]))
+        return cls(
+            tuple(sorted(r.term for r in rows if r.polarity == POSITIVE)),
+            tuple(sorted(r.term for r in rows if r.polarity == NEGATIVE)),
+        )
 
     def hits(self, text: Column | str) -> tuple[Column, Column]:
         """(positive_hits, negative_hits) as int columns; 0 and 0 for null text."""
-        m = self._polarity_map()
-        ws = words(text)
-        pos = F.size(F.filter(ws, lambda w: F.try_element_at(m, w) == F.lit(1)))
-        neg = F.size(F.filter(ws, lambda w: F.try_element_at(m, w) == F.lit(-1)))
-        content = has_content(text)
-        pos = F.when(content, pos).otherwise(F.lit(0)).cast("int")
-        neg = F.when(content, neg).otherwise(F.lit(0)).cast("int")
-        return pos, neg
+        ws, content = words(text), has_content(text)
+        pos = F.size(F.filter(ws, lambda w: w.isin(*self.positive)))
+        neg = F.size(F.filter(ws, lambda w: w.isin(*self.negative)))
+        return tuple(F.when(content, n).otherwise(F.lit(0)).cast("int") for n in (pos, neg))
 
     def score(self, text: Column | str) -> Column:
-        """Positive hits minus negative hits, in one pass over the words."""
-        m = self._polarity_map()
-        return F.aggregate(words(text), F.lit(0), lambda acc, w: acc + F.coalesce(F.try_element_at(m, w), F.lit(0)))
+        """Positive hits minus negative hits; the text is split once."""
+        found = F.transform(
+            F.array(words(text)),
+            lambda ws: F.size(F.filter(ws, lambda w: w.isin(*self.positive)))
+            - F.size(F.filter(ws, lambda w: w.isin(*self.negative))),
+        )
+        return found[0]
 
     def label(self, text: Column | str) -> Column:
         """The label from the sign of :meth:`score`; the words are split once."""
@@ -100,48 +80,18 @@ def annotate(
     df: DataFrame,
     lexicon_df: DataFrame,
     text_col: str = "text",
-    key_cols: list[str] | None = None,
     label_col: str = "label",
     with_hits: bool = False,
-    max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
-    """Add ``label`` (and optionally ``positive_hits`` / ``negative_hits``) to ``df``.
-
-    ``key_cols`` must identify rows uniquely; it is only used when the lexicon
-    is too large to inline.
-    """
-    lex = Lexicon.from_table(lexicon_df, max_inline_terms)
-    if lex is not None:
-        pos, neg = lex.hits(text_col)
-        out = df
-        if with_hits:
-            out = out.withColumn("positive_hits", pos).withColumn("negative_hits", neg)
-            return out.withColumn(
-                label_col, label_from_hits(F.col("positive_hits"), F.col("negative_hits"), has_content(text_col))
-            )
-        return out.withColumn(label_col, lex.label(text_col))
-    if not key_cols:
-        raise ValueError("a lexicon this large is scored with a join and needs key_cols")
-    return _annotate_by_join(df, lexicon_df, text_col, key_cols, label_col, with_hits)
-
-
-def _annotate_by_join(df, lexicon_df, text_col, key_cols, label_col, with_hits):
-    exploded = df.select(*key_cols, F.explode(words(text_col)).alias("_word"))
-    terms = lexicon_df.select(F.col("term").alias("_word"), F.col("polarity").alias("_pol"))
-    hits = (
-        exploded.join(terms, "_word")
-        .groupBy(*key_cols)
-        .agg(
-            F.count_if(F.col("_pol") == POSITIVE).cast("int").alias("_pos"),
-            F.count_if(F.col("_pol") == NEGATIVE).cast("int").alias("_neg"),
+    """Add ``label`` (and optionally ``positive_hits`` / ``negative_hits``) to ``df``."""
+    lex = Lexicon.from_table(lexicon_df)
+    if not with_hits:
+        return df.withColumn(label_col, lex.label(text_col))
+    pos, neg = lex.hits(text_col)
+    return (
+        df.withColumn("positive_hits", pos)
+        .withColumn("negative_hits", neg)
+        .withColumn(
+            label_col, label_from_hits(F.col("positive_hits"), F.col("negative_hits"), has_content(text_col))
         )
     )
-    out = df.join(hits, key_cols, "left")
-    content = has_content(text_col)
-    pos = F.when(content, F.coalesce("_pos", F.lit(0))).otherwise(0).cast("int")
-    neg = F.when(content, F.coalesce("_neg", F.lit(0))).otherwise(0).cast("int")
-    out = out.withColumn("positive_hits", pos).withColumn("negative_hits", neg).drop("_pos", "_neg")
-    out = out.withColumn(label_col, label_from_hits(F.col("positive_hits"), F.col("negative_hits"), content))
-    if not with_hits:
-        out = out.drop("positive_hits", "negative_hits")
-    return out

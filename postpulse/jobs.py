@@ -44,7 +44,7 @@ def sentiment_summary_compat(spark: SparkSession, base_dir: str, model: str = DE
 def corpus_sentiment_summary(spark: SparkSession, base_dir: str, collection: str = "labelled_tweets") -> DataFrame:
     """Summary over a document collection, every document scored with the lexicon."""
     docs = coll.scan_collection(spark, base_dir, collection)
-    return sm.lexicon_summary(docs, tb.lexicon(spark, base_dir), key_cols=["_id"])
+    return sm.lexicon_summary(docs, tb.lexicon(spark, base_dir))
 
 
 def sentiment_summary_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def sentiment_summary_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
 def lexicon_annotate_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct status: positive hits, negative hits and the lexicon label."""
     posts = distinct_statuses(tb.statuses(spark, base_dir), ["text"])
-    scored = lx.annotate(posts, tb.lexicon(spark, base_dir), key_cols=["status_id"], with_hits=True)
+    scored = lx.annotate(posts, tb.lexicon(spark, base_dir), with_hits=True)
     return scored.select("status_id", "positive_hits", "negative_hits", "label")
 
 
@@ -145,10 +145,10 @@ def model_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_validate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid labelled rows, typed; with ``out_dir`` both clean and quarantine tables are written."""
+    """Valid labelled rows, typed; they and the rejected rows are written as tables to
+    ``out_dir`` (default: a new folder below the shared one)."""
     raw = coll.scan_collection(spark, base_dir, "labelled_tweets", schema=tb.LABELLED_TWEETS)
-    if out_dir is not None:
-        va.write_validated(raw, out_dir)
+    va.write_validated(raw, out_dir or run_dir(spark, "labelled_validate"))
     return va.valid_labelled(raw)
 
 
@@ -159,12 +159,13 @@ def labelled_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean statuses parsed from the raw feed; with ``out_dir`` the clean, quarantine
-    and delete-notice tables are written."""
+    """Clean statuses parsed from the raw feed; they, the rejected messages and the delete
+    notices are written as tables to ``out_dir`` (default: a new folder below the shared
+    one)."""
     msgs = tb.feed_messages(spark, base_dir)
-    if out_dir is not None:
-        fd.write_ingest(msgs, out_dir)
-    return fd.ingest(msgs)
+    out = out_dir or run_dir(spark, "feed_ingest")
+    fd.write_ingest(msgs, out)
+    return fd.read_clean_table(spark, out)
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,15 +176,15 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_apply_deletes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingested statuses without those named by any delete notice.
 
-    With ``out_dir`` the clean, quarantine and notice tables are written there
-    and the deletes are applied to the stored clean table, which is returned.
+    The clean, quarantine and notice tables are written to ``out_dir`` (default: a new
+    folder below the shared one) and the deletes are applied to the stored clean table,
+    which is returned.
     """
     msgs = tb.feed_messages(spark, base_dir)
-    if out_dir is None:
-        return fd.apply_deletes(fd.ingest(msgs), fd.delete_notices(msgs))
-    fd.write_ingest(msgs, out_dir)
-    fd.apply_stored_deletes(spark, out_dir)
-    return fd.read_clean_table(spark, out_dir)
+    out = out_dir or run_dir(spark, "feed_apply_deletes")
+    fd.write_ingest(msgs, out)
+    fd.apply_stored_deletes(spark, out)
+    return fd.read_clean_table(spark, out)
 
 
 # --- hashtags ---------------------------------------------------------------------------
@@ -383,8 +384,6 @@ def caller_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     from postpulse.plans import model as md
 
     lex = lx.Lexicon.from_table(tb.lexicon(spark, base_dir))
-    if lex is None:
-        raise ValueError("lexicon too large to ship as a Python model")
     fn = md.lexicon_probability(set(lex.positive), set(lex.negative))
     posts = distinct_statuses(tb.statuses(spark, base_dir))
     return md.score_with_caller_model(posts, fn)

@@ -80,7 +80,7 @@ def hashtag_pairs(statuses: DataFrame) -> DataFrame:
 def hashtag_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per tag: statuses using it and their lexicon classes, with the percent positive."""
     posts = distinct_statuses(statuses, ["text"])
-    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    scored = lx.annotate(posts, lexicon)
     tagged = scored.select(F.explode(distinct_hashtags("text")).alias("tag"), "label")
     out = tagged.groupBy("tag").agg(
         F.count(F.lit(1)).alias("statuses"),
@@ -139,7 +139,9 @@ def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int, eps: fl
 
     With ``eps`` a tag is also skipped when its upper bound is at most ``eps``
     times the smallest total of the block's windows: the approximate ranking
-    need not list such a tag (see :func:`trending_hashtags_approx`).
+    need not list such a tag (see :func:`trending_hashtags_approx`). That holds only
+    for blocks where some other tag is present in every window, so that no window
+    loses all of its tags.
     """
     n = length_s // block_s
     blk = F.floor(F.unix_micros("ts") / F.lit(block_s * 1_000_000)).cast("long")
@@ -159,7 +161,9 @@ def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int, eps: fl
         totals = sliding_counts(occ.select(F.lit("*").alias("_all"), "ts"), "_all", "ts", length_s, 1, bucket_s=length_s)
         block_of_end = F.floor(F.unix_seconds("window_end") / F.lit(block_s)).cast("long")
         w_min = totals.groupBy(block_of_end.alias("_b")).agg(F.min("n").alias("w_min"))
-        kept = kept.join(w_min, "_b").where(F.col("upper") > F.lit(eps) * F.col("w_min"))
+        kept = kept.join(w_min, "_b").withColumn("frequent", F.col("upper") > F.lit(eps) * F.col("w_min"))
+        always = kept.where("frequent and lower > 0").select("_b").distinct().withColumn("filled", F.lit(True))
+        kept = kept.join(always, "_b", "left").where(F.col("frequent") | F.col("filled").isNull())
     return kept.select("_key", "_b")
 
 
@@ -190,8 +194,11 @@ def trending_now(statuses: DataFrame, length_s: int = TREND_LENGTH_S, k: int = T
     """Top k tags of the latest closed window, ending at the last arrival's whole second."""
     latest_s = F.floor(statuses.select(F.max(F.unix_micros("received_at"))).scalar() / 1_000_000)
     end_us = latest_s * 1_000_000
-    arrival = F.unix_micros("received_at")
-    recent = statuses.where((arrival >= end_us - length_s * 1_000_000) & (arrival < end_us))
+    # Bounds on the column itself, so that the scan can skip other times.
+    arrival = F.col("received_at")
+    recent = statuses.where(
+        (arrival >= F.timestamp_micros(end_us - length_s * 1_000_000)) & (arrival < F.timestamp_micros(end_us))
+    )
     occ = tag_occurrence_times(recent)
     counts = occ.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("tag")).limit(k)
@@ -218,11 +225,12 @@ def trending_hashtags_event_time(
     return top.where(F.unix_micros("window_end") <= latest_us - lateness_s * 1_000_000)
 
 
-def hashtag_reach_approx(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(hour, tag, authors): an estimate of distinct authors per posting hour and tag.
+def hashtag_reach_approx(statuses: DataFrame) -> DataFrame:
+    """(hour, tag, authors): the distinct authors per posting hour and tag.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps a small sketch per group
-    that merges map-side, so a hot tag never gathers its author list in one task.
+    Most tags have few authors in an hour, for which a sketch is far larger than the
+    authors themselves. They are counted exactly in two steps: distinct (hour, tag,
+    author) rows, combined map-side and spread by all three, then rows per tag.
     """
     posts = distinct_statuses(statuses, ["text", "created_at", "user_id"])
     tagged = posts.select(
@@ -230,7 +238,7 @@ def hashtag_reach_approx(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.explode(distinct_hashtags("text")).alias("tag"),
         "user_id",
     )
-    return tagged.groupBy("hour", "tag").agg(F.approx_count_distinct("user_id", rsd).alias("authors"))
+    return tagged.distinct().groupBy("hour", "tag").agg(F.count("user_id").alias("authors"))
 
 
 def retweet_counts(statuses: DataFrame) -> DataFrame:

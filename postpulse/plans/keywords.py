@@ -6,8 +6,10 @@ are 30 minutes long and end every 5 minutes (multiples of 300 s since the
 epoch), so every match lies in six windows.
 """
 
-from __future__ import annotations
+from collections.abc import Iterator
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +24,6 @@ DEFAULT_KEYWORD = "Boston"
 WINDOW_LENGTH_S = 1800
 WINDOW_SLIDE_S = 300
 
-# Largest term list matched with inlined expressions; longer lists go through a
-# multi-pattern (Aho-Corasick) matcher per Arrow batch, shipped to the tasks
-# like a broadcast and therefore bounded too.
-MAX_INLINE_TERMS = 1_000
-MAX_AUTOMATON_TERMS = 2_000_000
-
 
 def keyword_matches(statuses: DataFrame, keyword: str = DEFAULT_KEYWORD, columns: list[str] | None = None) -> DataFrame:
     """Distinct statuses whose text contains ``keyword``; the filter reaches the scan."""
@@ -52,7 +48,7 @@ def keyword_windows(statuses: DataFrame, keyword: str = DEFAULT_KEYWORD) -> Data
 def scored_keyword_matches(statuses: DataFrame, lexicon: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """(status_id, received_at, text, label): matches scored once, before windowing."""
     matches = keyword_matches(statuses, keyword, ["received_at", "text"])
-    return lx.annotate(matches, lexicon, key_cols=["status_id"])
+    return lx.annotate(matches, lexicon)
 
 
 def keyword_sentiment(statuses: DataFrame, lexicon: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
@@ -89,11 +85,13 @@ def latest_window_rows(statuses: DataFrame, lexicon: DataFrame, keyword: str = D
     slide_us = WINDOW_SLIDE_S * 1_000_000
     latest_us = statuses.select(F.max(F.unix_micros("received_at"))).scalar()
     end_us = F.floor(latest_us / slide_us) * slide_us
-    arrival = F.unix_micros("received_at")
+    # Bounds on the column itself, so that the scan can skip other times.
+    arrival = F.col("received_at")
+    start = F.timestamp_micros(end_us - WINDOW_LENGTH_S * 1_000_000)
     recent = statuses.where(contains_literal("text", keyword)).where(
-        (arrival >= end_us - WINDOW_LENGTH_S * 1_000_000) & (arrival < end_us)
+        (arrival >= start) & (arrival < F.timestamp_micros(end_us))
     )
-    scored = lx.annotate(distinct_statuses(recent, ["text"]), lexicon, key_cols=["status_id"])
+    scored = lx.annotate(distinct_statuses(recent, ["text"]), lexicon)
     return scored.select("status_id", "text", "label")
 
 
@@ -106,71 +104,63 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 # --- followed terms ---------------------------------------------------------
 
 
-def term_list(watch_terms: DataFrame, max_terms: int) -> list[tuple[int, str]] | None:
-    rows = watch_terms.select("term_id", "term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        return None
-    return [(r.term_id, r.term) for r in rows if r.term is not None]
-
-
-def matched_term_ids(text: Column | str, terms: list[tuple[int, str]]) -> Column:
-    """Array of the term ids whose term occurs in ``text`` (inlined, JVM-side)."""
-    t = F.col(text) if isinstance(text, str) else text
-    if not terms:
-        return F.array().cast("array<bigint>")
-    arr = F.array(*[F.struct(F.lit(i).cast("long").alias("id"), F.lit(s).alias("term")) for i, s in terms])
-    hit = F.filter(arr, lambda x: F.coalesce(t.contains(x.getField("term")), F.lit(False)))
-    return F.transform(hit, lambda x: x.getField("id"))
+# Terms that one automaton holds; a longer list is matched by several.
+TERMS_AT_ONCE = 500_000
 
 
-def _aho_corasick_matcher(terms: list[tuple[int, str]]):
-    """A pandas UDF: text -> array of matched term ids, one automaton per batch stream."""
-    import pandas as pd
+def _term_matcher(terms: list[tuple[int, str]]):
+    """A pandas UDF: text -> ids of the ``terms`` in it, in one pass over the text
+    whatever the number of terms. Each task builds the automaton once."""
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def match(texts: pd.Series) -> pd.Series:
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
+        everywhere = {term_id for term_id, term in terms if not term}
         for term_id, term in terms:
             if term:
-                automaton.add_word(term, automaton.get(term, ()) + (term_id,))
+                automaton.add_word(term, (*automaton.get(term, ()), term_id))
         automaton.make_automaton()
 
         def ids(text):
             if text is None:
                 return []
-            found = set()
-            for _, hit_ids in automaton.iter(text):
-                found.update(hit_ids)
+            found = set(everywhere)
+            if len(automaton):
+                for _, hit_ids in automaton.iter(text):
+                    found.update(hit_ids)
             return sorted(found)
 
-        return texts.map(ids)
+        for texts in batches:
+            yield texts.map(ids)
 
     return match
 
 
+def matched_term_ids(text: Column | str, watch_terms: DataFrame) -> Column:
+    """Array of the ids of the followed terms that occur in ``text``."""
+    rows = watch_terms.where("term is not null").select("term_id", "term").distinct().toLocalIterator()
+    found = [F.array().cast("array<bigint>")]
+    while block := [(r.term_id, r.term) for r in islice(rows, TERMS_AT_ONCE)]:
+        found.append(_term_matcher(block)(text))
+    return F.array_distinct(F.concat(*found))
+
+
 def term_matches(
     statuses: DataFrame, watch_terms: DataFrame, columns: list[str] | None = None, dedup: bool = True
 ) -> DataFrame:
     """(term_id, status_id, *columns): one row per followed term and matching status.
 
-    No join: the term list (size-checked) travels with the plan, and each
-    status is matched against all terms in one pass over its text. ``dedup``
-    drops copies of a status first; pass False for rows already distinct.
+    No join: the terms travel with the plan, and each status is matched against all
+    of them in one pass over its text. ``dedup`` drops copies of a status first; pass
+    False for rows already distinct.
     """
     cols = list(columns or [])
     posts = statuses
     if dedup:
         posts = distinct_statuses(statuses, ["text"] + [c for c in cols if c != "text"])
-    terms = term_list(watch_terms, MAX_INLINE_TERMS)
-    if terms is not None:
-        ids = matched_term_ids("text", terms)
-    else:
-        many = term_list(watch_terms, MAX_AUTOMATON_TERMS)
-        if many is None:
-            raise ValueError(f"more than {MAX_AUTOMATON_TERMS} followed terms")
-        ids = _aho_corasick_matcher(many)(F.col("text"))
+    ids = matched_term_ids("text", watch_terms)
     matched = posts.select("status_id", *[c for c in cols if c != "status_id"], F.explode(ids).alias("term_id"))
     return matched.select("term_id", "status_id", *[c for c in cols if c != "status_id"])
 
@@ -182,6 +172,6 @@ def watch_term_matches(statuses: DataFrame, watch_terms: DataFrame) -> DataFrame
 def watch_term_window_sentiment(statuses: DataFrame, watch_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per (term_id, window_end): matches and their lexicon classes."""
     posts = distinct_statuses(statuses, ["text", "received_at"])
-    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    scored = lx.annotate(posts, lexicon)
     matched = term_matches(scored, watch_terms, ["received_at", "label"], dedup=False)
     return window_class_counts(with_windows(matched), ["term_id", "window_end"])

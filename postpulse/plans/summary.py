@@ -44,16 +44,16 @@ def annotation_summary(annotations: DataFrame, model: str = DEFAULT_MODEL, compa
     return summary_rows(counts, percent=percent)
 
 
-def lexicon_summary(posts: DataFrame, lexicon: DataFrame, key_cols: list[str] | None = None) -> DataFrame:
+def lexicon_summary(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Summary over every row of ``posts``, each scored with the lexicon."""
-    scored = lx.annotate(posts, lexicon, key_cols=key_cols)
+    scored = lx.annotate(posts, lexicon)
     return summary_rows(class_counts_from_labels(scored))
 
 
 def status_summary(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Summary over distinct statuses scored with the lexicon."""
     posts = distinct_statuses(statuses, ["text"])
-    return lexicon_summary(posts, lexicon, key_cols=["status_id"])
+    return lexicon_summary(posts, lexicon)
 
 
 def score_by_position(docs: DataFrame, lexicon: DataFrame, position: int = 3, key_col: str = "_id") -> DataFrame:
@@ -66,7 +66,7 @@ def score_by_position(docs: DataFrame, lexicon: DataFrame, position: int = 3, ke
 
     text_col = column_by_position(docs, position)
     scored = lx.annotate(
-        docs.select(key_col, F.col(text_col).alias("_text")), lexicon, text_col="_text", key_cols=[key_col]
+        docs.select(key_col, F.col(text_col).alias("_text")), lexicon, text_col="_text"
     )
     labels = F.when(F.col("label").isNull(), F.array().cast("array<string>")).otherwise(F.array("label"))
     return scored.select(key_col, labels.alias("labels"))
@@ -77,7 +77,7 @@ def hourly_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
     from postpulse.functions.metrics import percent_half_up
 
     posts = distinct_statuses(statuses, ["text", "created_at"])
-    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    scored = lx.annotate(posts, lexicon)
     out = scored.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),
         F.count_if(F.col("label") == lx.NEGATIVE).alias("negative"),
@@ -97,7 +97,7 @@ def author_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
     from postpulse.functions.metrics import percent_half_up
 
     posts = distinct_statuses(statuses, ["screen_name", "text"])
-    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    scored = lx.annotate(posts, lexicon)
     out = scored.groupBy("screen_name").agg(
         F.count(F.lit(1)).alias("statuses"),
         F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),
@@ -113,7 +113,7 @@ def language_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
     from postpulse.functions.metrics import percent_half_up
 
     posts = distinct_statuses(statuses, ["lang", "text"])
-    scored = lx.annotate(posts, lexicon, key_cols=["status_id"])
+    scored = lx.annotate(posts, lexicon)
     out = scored.groupBy("lang").agg(
         F.count(F.lit(1)).alias("statuses"),
         F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),

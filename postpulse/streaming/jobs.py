@@ -15,6 +15,7 @@ below the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,18 @@ from postpulse.functions import lexicon as lx
 from postpulse.functions.metrics import summary_rows
 from postpulse.plans import feed as fd
 from postpulse.plans.hashtags import top_tags_per_window
+from postpulse.plans.keywords import WINDOW_SLIDE_S
 from postpulse.session import run_dir
 from postpulse.sources import tables as tb
 from postpulse.streaming import pipelines as pl
 from postpulse.streaming import sinks
 from postpulse.functions.text import hashtags
-from postpulse.streaming.sliding import sliding_counts_stream
+from postpulse.streaming.sliding import DEFAULT_BUCKETS, sliding_counts_stream
 from postpulse.streaming.sources import feed_stream, status_stream
 
 TRENDING_TRIGGER = "1 second"
 KEYWORD_TRIGGER = "300 seconds"
+ARCHIVE_LATENESS_S = 7 * 86_400
 LATEST_VIEW = "textWithSentiment"
 
 
@@ -66,7 +69,7 @@ def start_trending_hashtags(
     lateness_s: int = 0,
     length_s: int = 300,
     slide_s: int = 1,
-    buckets: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
     salted: bool = False,
 ) -> StreamingQuery:
     """Top k tags of every sliding window, written once per window after it closes.
@@ -76,12 +79,11 @@ def start_trending_hashtags(
     With a one-second slide the counts come from the change-point operator in
     :mod:`postpulse.streaming.sliding`; other slides use Spark's sliding window
     over per-slide panes.
+
+    State is kept by bucket of the tag, so ``buckets`` must stay the same for as long
+    as a checkpoint is used; it does not follow any session setting.
     """
     deduped = pl.distinct_arrivals(statuses, ts_col, lateness_s, salted=salted)
-    if buckets is None:
-        # One state bucket per shuffle partition: parallel enough, and each
-        # bucket holds enough tags per window for its local top k to prune.
-        buckets = int(statuses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if slide_s == 1:
         occ = deduped.select(F.explode(hashtags("text")).alias("tag"), F.col(ts_col))
         counts = sliding_counts_stream(occ, "tag", ts_col, length_s, buckets=buckets, top_k=k)
@@ -146,11 +148,12 @@ def start_keyword_sentiment(
 
     Each micro-batch appends its rows, stamped with ``processed_at``, to the
     JSON document collection and republishes the latest closed window's rows
-    (without the stamp) as the global temporary view ``view``. Matches are
-    scored once, before they are placed in their six windows.
+    (without the stamp) as the global temporary view ``view``, which is empty if that
+    window has no match. Matches are scored once, before they are placed in their six
+    windows.
     """
-    deduped = pl.distinct_arrivals(statuses, ts_col, salted=salted)
-    scored = pl.scored_matches(deduped, lexicon, keyword, scorer)
+    matches = pl.keyword_arrivals(statuses, keyword, ts_col, salted=salted)
+    scored = pl.scored_matches(matches, lexicon, scorer)
     rows = pl.windowed_matches(scored, ts_col)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -159,13 +162,26 @@ def start_keyword_sentiment(
         if view:
             # Windows close in order, so the latest closed window is in the batch
             # just written (if it has rows); only that batch's folder is read.
-            written = sinks.read_one_batch(batch.sparkSession, collection_dir, batch_id, KEYWORD_COLLECTION_SCHEMA, fmt="json")
-            if not written.isEmpty():
-                latest = written.select(F.max("window_end")).scalar()
-                rows = written.where(F.col("window_end") == latest).select("status_id", "text", "label")
+            closed = latest_closed_window(running[0]) if running else None
+            if closed is not None and closed != published:
+                published[:] = closed
+                written = sinks.read_one_batch(batch.sparkSession, collection_dir, batch_id, KEYWORD_COLLECTION_SCHEMA, fmt="json")
+                rows = written.where(F.unix_seconds("window_end") == closed[0]).select("status_id", "text", "label")
                 rows.createOrReplaceGlobalTempView(view)
 
-    return _writer(rows, checkpoint, trigger).foreachBatch(write).start()
+    running: list[StreamingQuery] = []
+    published: list[int] = []
+    running.append(_writer(rows, checkpoint, trigger).foreachBatch(write).start())
+    return running[0]
+
+
+def latest_closed_window(query: StreamingQuery) -> list[int] | None:
+    """The end (in epoch seconds) of the last keyword window that the batch now running
+    has closed: the latest event time of the batches before it. None before any."""
+    progress = query.lastProgress
+    times = (progress.eventTime if progress is not None else None) or {}
+    seen = [datetime.fromisoformat(times[k]).timestamp() for k in ("max", "watermark") if k in times]
+    return [int(max(seen) // WINDOW_SLIDE_S * WINDOW_SLIDE_S)] if seen else None
 
 
 KEYWORD_COLLECTION_SCHEMA = T.StructType(
@@ -213,8 +229,7 @@ def start_keyword_once(
     statuses: DataFrame, lexicon: DataFrame, collection_dir: str, checkpoint: str, keyword: str = "Boston", trigger: str | None = KEYWORD_TRIGGER
 ) -> StreamingQuery:
     """Each keyword match stored once, scored and stamped; Spark's file sink commits exactly once."""
-    deduped = pl.distinct_arrivals(statuses)
-    scored = pl.scored_matches(deduped, lexicon, keyword)
+    scored = pl.scored_matches(pl.keyword_arrivals(statuses, keyword), lexicon)
     rows = scored.select("status_id", "text", "label", F.current_timestamp().alias("processed_at"))
     w = _writer(rows, checkpoint, trigger).format("json").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return w.start(collection_dir)
@@ -274,8 +289,6 @@ def start_sentiment_summary(
 ) -> StreamingQuery:
     """The three summary metrics, rewritten after every micro-batch."""
     lex = lx.Lexicon.from_table(lexicon)
-    if lex is None:
-        raise ValueError("a stream is scored with an inlined lexicon; this one is too large")
     deduped = pl.distinct_arrivals(statuses)
     labelled = deduped.select(lex.label("text").alias("label"))
     counts = labelled.agg(
@@ -301,10 +314,19 @@ def sentiment_summary_stream(spark: SparkSession, base_dir: str, work_dir: str |
 
 
 def start_statuses_archive(
-    statuses: DataFrame, archive_dir: str, checkpoint: str, trigger: str | None = TRENDING_TRIGGER, salted: bool = False
+    statuses: DataFrame,
+    archive_dir: str,
+    checkpoint: str,
+    trigger: str | None = TRENDING_TRIGGER,
+    salted: bool = False,
+    lateness_s: int = ARCHIVE_LATENESS_S,
 ) -> StreamingQuery:
-    """Each status once, in Parquet split by UTC day of posting; the file sink commits exactly once."""
-    deduped = pl.distinct_arrivals(statuses, salted=salted).withColumn("day", F.to_date("created_at"))
+    """Each status once, in Parquet split by UTC day of posting; the file sink commits exactly once.
+
+    Statuses may reach the stream up to ``lateness_s`` behind the latest one, as they
+    do where several shards feed it; ids are remembered for that long.
+    """
+    deduped = pl.distinct_arrivals(statuses, delay_s=lateness_s, salted=salted).withColumn("day", F.to_date("created_at"))
     return _writer(deduped, checkpoint, trigger).format("parquet").partitionBy("day").start(archive_dir)
 
 
@@ -344,18 +366,24 @@ def start_feed_ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, tr
 
     * ``clean``: valid statuses, one per status_id from its smallest offset. A
       stateful ``min_by`` per status_id in update mode re-emits the same row when
-      a later copy arrives, so the clean table is an update log read per key.
+      a later copy arrives, so the clean table is an update log read per key. One
+      row without an id carries the latest arrival of all other messages: time goes
+      on for readers of the log while only notices arrive.
     * ``rejected``: quarantined messages with their reason, and delete notices,
       appended by the exactly-once file sink.
     """
     parsed = fd.parse_messages(messages)
-    statuses = parsed.where(F.col("kind") == "status")
+    key = F.when(F.col("kind") == "status", F.col("status_id")).alias("status_id")
     fields = F.struct(
         "created_at", "user_id", "screen_name", "text", "lang", "reply_to_id",
         F.col("msg_offset").alias("first_offset"), "arrived_at",
     )
-    first = statuses.groupBy("status_id").agg(F.min_by(fields, F.col("msg_offset")).alias("f"))
-    clean = first.select("status_id", "f.*")
+    first = parsed.groupBy(key).agg(
+        F.min_by(F.when(F.col("kind") == "status", fields), F.col("msg_offset")).alias("f"),
+        F.max("arrived_at").alias("latest"),
+    )
+    arrived = F.when(F.col("status_id").isNull(), F.col("latest")).otherwise(F.col("f.arrived_at"))
+    clean = first.select("status_id", "f.*", arrived.alias("arrival")).drop("arrived_at").withColumnRenamed("arrival", "arrived_at")
 
     def write_clean(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, os.path.join(out_dir, "clean"), batch_id)
@@ -371,7 +399,7 @@ def start_feed_ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, tr
 
 
 def read_clean_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_batches(spark, os.path.join(out_dir, "clean"))
+    log = sinks.read_batches(spark, os.path.join(out_dir, "clean")).where("status_id is not null")
     return sinks.latest_per_key(log, ["status_id"]).select(*fd.STATUS_COLUMNS)
 
 

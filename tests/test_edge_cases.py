@@ -65,7 +65,7 @@ def test_lexicon_words(spark):
         (8, "bad\tbad\ngood"),
     ]
     df = spark.createDataFrame(texts, "id long, text string")
-    got = lx.annotate(df, lexicon(spark), key_cols=["id"], with_hits=True)
+    got = lx.annotate(df, lexicon(spark), with_hits=True)
     rows = {r.id: (r.positive_hits, r.negative_hits, r.label) for r in got.collect()}
     assert rows == {
         1: (2, 0, "positive"),
@@ -79,11 +79,33 @@ def test_lexicon_words(spark):
     }
 
 
-def test_lexicon_join_path_equals_inline(spark):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(["love bad bad", "good", None, " ", "hate hate love love"])], "id long, text string")
-    inline = spark_rows(lx.annotate(df, lexicon(spark), key_cols=["id"], with_hits=True))
-    joined = spark_rows(lx.annotate(df, lexicon(spark), key_cols=["id"], with_hits=True, max_inline_terms=2))
-    assert_same(joined, inline, "join path")
+def _word(i):
+    return "w" + "".join(chr(97 + int(d)) for d in str(i))
+
+
+def test_large_lexicon(spark):
+    terms = spark.range(200_000).selectExpr(
+        "concat('w', translate(id, '0123456789', 'abcdefghij')) term", "if(id % 2 = 0, 'positive', 'negative') polarity"
+    )
+    df = spark.createDataFrame([(f"{_word(4)} {_word(199_998)} {_word(7)} x",)], "text string")
+    row = lx.annotate(df, terms, with_hits=True).first()
+    assert (row.positive_hits, row.negative_hits, row.label) == (2, 1, "positive")
+
+
+def test_many_followed_terms_and_the_empty_one(spark):
+    terms = spark.createDataFrame(
+        [(i, f"term{i}.") for i in range(1_001)] + [(2_000, ""), (2_001, None), (2_002, "term7.")], "term_id long, term string"
+    )
+    posts = spark.createDataFrame([(1, "a term7. b term1000."), (2, None), (3, "none")], "status_id long, text string")
+    got = {(r.status_id, r.term_id) for r in kw.watch_term_matches(posts, terms).collect()}
+    assert got == {(1, 7), (1, 1000), (1, 2000), (1, 2002), (3, 2000)}
+
+
+def test_approximate_trending_keeps_windows_of_rare_tags(spark):
+    posts = spark.range(300).selectExpr(
+        "id status_id", "concat('#t', id) text", "timestamp_seconds(1700000000) received_at"
+    )
+    assert ht.trending_hashtags_approx(posts).select("window_end").distinct().count() == 300
 
 
 def _annotations(spark, rows):

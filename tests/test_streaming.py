@@ -48,10 +48,9 @@ def test_keyword_stream_equals_batch_on_closed_windows(spark, sf001, work):
     assert got.where(F.col("processed_at").isNull()).count() == 0
     assert_same(spark_rows(got.drop("processed_at")), spark_rows(exp), "keyword stream")
     view = spark.table(f"global_temp.{sj.LATEST_VIEW}")
-    last = _latest(got, "window_end")
     assert_same(
         spark_rows(view),
-        spark_rows(got.where(F.col("window_end") == F.lit(last)).select("status_id", "text", "label")),
+        spark_rows(kw.latest_window_rows(st, tb.lexicon(spark, sf001))),
         "latest view",
     )
 
@@ -87,7 +86,7 @@ def test_feed_streams_equal_batch(spark, sf001, work):
     clean = fd.ingest(tb.feed_messages(spark, sf001))
     assert_same(spark_rows(got), spark_rows(clean), "feed ingest")
     as_statuses = clean.withColumnRenamed("arrived_at", "received_at")
-    latest = _latest(as_statuses, "received_at")
+    latest = _latest(tb.feed_messages(spark, sf001), "arrived_at")  # notices move time on
     trending = sj.feed_trending_hashtags_stream(spark, sf001, os.path.join(work, "t"))
     exp = ht.trending_hashtags(as_statuses).where(F.col("window_end") <= F.lit(latest))
     assert_same(spark_rows(trending), spark_rows(exp), "feed trending")
@@ -168,3 +167,51 @@ def test_compacted_batches_equal_the_stream_output(spark, sf0001, work):
     got = sj.trending_hashtags_stream(spark, sf0001, work)
     compacted = compact_batches(spark, os.path.join(work, "out"), os.path.join(work, "compacted"), "window_end")
     assert_same(spark_rows(compacted.select("window_end", "rank", "tag", "n")), spark_rows(got), "compacted")
+
+
+def _posts(spark, rows, folder):
+    """Write (status_id, minute, text) as one file of a landing folder."""
+    at = "timestamp_seconds(1700000000 - 1700000000 % 1800 + minute * 60)"
+    made = spark.createDataFrame([(i, float(m), t) for i, m, t in rows], "status_id long, minute double, text string").selectExpr(
+        "status_id", f"{at} created_at", f"{at} received_at", "0L user_id", "'a' screen_name", "text",
+        "'en' lang", "'web' source", "cast(null as long) reply_to_id", "cast(null as long) retweet_of_id",
+    )
+    made.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_view_is_empty_after_a_window_without_matches(spark, work, sf0001):
+    from postpulse.streaming.sources import status_stream
+
+    lexicon = tb.lexicon(spark, sf0001)
+    for folder, rows, expected in (
+        ("hit", [(1, 1, "Boston"), (2, 11, "other")], 1),
+        ("none", [(1, 1, "Boston"), (2, 61, "other")], 0),
+    ):
+        landing = os.path.join(work, folder)
+        _posts(spark, rows, landing)
+        q = sj.start_keyword_sentiment(
+            status_stream(spark, landing), lexicon, f"{landing}-out", f"{landing}-ck", trigger=None, view="latest_test"
+        )
+        sj.run_to_end(q)
+        assert spark.table("global_temp.latest_test").count() == expected
+
+
+def test_archive_keeps_late_arrivals(spark, work):
+    from postpulse.streaming.sources import status_stream
+
+    landing = os.path.join(work, "landing")
+    for rows in ([(1, 10, "a")], [(2, 20, "b")], [(3, 9.9, "late"), (1, 10, "a")]):
+        _posts(spark, rows, landing)
+        stream = status_stream(spark, landing)
+        sj.run_to_end(sj.start_statuses_archive(stream, f"{work}/archive", f"{work}/ck", trigger=None))
+    assert sorted(r.status_id for r in spark.read.parquet(f"{work}/archive").collect()) == [1, 2, 3]
+
+
+def test_keyword_filter_runs_before_the_shuffle(spark, sf0001, capsys):
+    from postpulse.streaming import pipelines as pl
+    from postpulse.streaming.sources import status_stream
+
+    stream = pl.keyword_arrivals(status_stream(spark, sf0001, glob="statuses.parquet"), "Boston")
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("EventTimeWatermark")
