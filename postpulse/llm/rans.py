@@ -14,8 +14,8 @@ import numpy as np
 
 LOW = np.uint64(1 << 31)  # a state below this takes in the next 32-bit word
 WORD = np.uint64(32)
-MAX_LANES = 512
-CHECKPOINT_STEPS = 256
+MAX_LANES = 2048
+CHECKPOINT_STEPS = 128
 
 
 @dataclass(frozen=True)

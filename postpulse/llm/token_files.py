@@ -28,7 +28,7 @@ from postpulse.llm import rans
 from postpulse.llm.vocab import json_tokenizer
 
 SEGMENT_IDS = 1 << 21
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 19
 #: Words whose ids a worker remembers, and characters of text it splits at once.
 CACHED_WORDS = 800_000
 SPLIT_CHARS = 2_000_000
