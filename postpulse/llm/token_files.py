@@ -30,7 +30,7 @@ from postpulse.llm.vocab import json_tokenizer
 SEGMENT_IDS = 1 << 21
 BLOCK_IDS = 1 << 19
 #: Words whose ids a worker remembers, and characters of text it splits at once.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 SPLIT_CHARS = 2_000_000
 
 BLOCK = (
