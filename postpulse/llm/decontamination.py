@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.shingles import PUNCTUATION, grams, word_hashes
+from postpulse.llm.shingles import PUNCTUATION, grams, in_slices, word_hashes
 
 SEED_WORDS = 3
 #: A seed is rare if at most this share of the documents' runs is equal to it; an
-#: item's LEAST_SEEDS rarest runs are seeds in any case.
+#: item's LEAST_SEEDS rarest runs among those found are seeds in any case.
 RARE = 1e-6
 LEAST_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -104,9 +104,9 @@ def _seeds(items: list[np.ndarray], seen: dict[int, int]) -> dict[int, list[tupl
     seeds: dict[int, list[tuple[int, int]]] = {}
     for nth, words in enumerate(items):
         runs = grams(words, SEED_WORDS).view(np.int64).tolist()
-        by_count = sorted((seen.get(run, 0), at, run) for at, run in enumerate(runs))
+        by_count = sorted((seen[run], at, run) for at, run in enumerate(runs) if run in seen)
         for rank, (count, at, run) in enumerate(by_count):
-            if count and (count <= most or rank < LEAST_SEEDS):
+            if count <= most or rank < LEAST_SEEDS:
                 seeds.setdefault(run, []).append((nth, at))
     return seeds
 
@@ -142,7 +142,7 @@ def _seed_counter(runs: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, total = _Lookup(runs), 0
         counts = np.zeros(len(runs), np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             _, starts, every = _inner_runs(batch.column(0))
             places, _ = _within(lookup.places(every), starts)
             np.add.at(counts, np.searchsorted(lookup.runs, every[places]), 1)
@@ -180,7 +180,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 def _aligner(items: list[np.ndarray], seeds: dict[int, list[tuple[int, int]]], min_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _Lookup(np.array(list(seeds), np.int64).view(np.uint64))
-        for batch in batches:
+        for batch in in_slices(batches):
             hashes, starts, every = _inner_runs(batch.column(1))
             places, texts = _within(lookup.places(every), starts)
             # Where each item would begin, by text and item.

@@ -168,13 +168,15 @@ def _prefix_packer(buckets: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {int(_set_id(s)): s for s in shingle_sets(batch.column(0)) if len(s)}
-            if not sets:
+            prefixes = {
+                int(_set_id(s)): s[: _prefix(np.int64(len(s)))].copy()
+                for s in shingle_sets(batch.column(0))
+                if len(s)
+            }
+            if not prefixes:
                 continue
-            sizes = np.array([len(s) for s in sets.values()])
-            kept = _prefix(sizes)
-            bonds = np.concatenate([s[:k] for s, k in zip(sets.values(), kept, strict=True)])
-            members = np.repeat(np.array(list(sets), np.int64), kept)
+            bonds = np.concatenate(list(prefixes.values()))
+            members = np.repeat(np.array(list(prefixes), np.int64), [len(p) for p in prefixes.values()])
             order = np.argsort(bonds, kind="stable")
             bonds, members = bonds[order], members[order]
             start = np.flatnonzero(np.concatenate([[True], bonds[1:] != bonds[:-1]]))

@@ -168,9 +168,8 @@ def predicted(text: Column, net: Network) -> Column:
     @F.pandas_udf("lang_pred string, score double, position_share double")
     def label(texts: pd.Series) -> pd.DataFrame:
         known = [t is not None and any(map(str.isalpha, t)) for t in texts]
-        data = [t.encode() if k else b"" for t, k in zip(texts, known, strict=True)]
-        pooled, labels = pooled_labels(net, data)
-        best, rows = pooled.argmax(axis=1), np.arange(len(data))
+        pooled, labels = pooled_labels(net, [t if k else "" for t, k in zip(texts, known, strict=True)])
+        best, rows = pooled.argmax(axis=1), np.arange(len(texts))
         names = [net.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
         return pd.DataFrame(
             {
@@ -183,7 +182,7 @@ def predicted(text: Column, net: Network) -> Column:
     return label(text)
 
 
-def pooled_labels(net: Network, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def pooled_labels(net: Network, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Per text the mean probability of each language over all positions, and the
     share of positions labelled with it."""
     pooled = np.zeros((2, len(texts), len(net.languages)), np.float64)
@@ -191,18 +190,21 @@ def pooled_labels(net: Network, texts: list[bytes]) -> tuple[np.ndarray, np.ndar
     owners: list[int] = []
 
     def flush() -> None:
-        sizes = np.array([len(w) for w in windows])
+        lengths = np.array([len(w) for w in windows])
         codes = np.frombuffer(b"".join(w.ljust(WINDOW) for w in windows), np.uint8)
         codes = np.ascontiguousarray(codes.reshape(-1, WINDOW).T)
         found = net.probabilities(codes)
-        found *= (np.arange(WINDOW)[:, None] < sizes)[..., None]
+        found *= (np.arange(WINDOW)[:, None] < lengths)[..., None]
         np.add.at(pooled[0], owners, found.sum(axis=0))
         top = (found >= found.max(axis=-1, keepdims=True)) & (found > 0)
         np.add.at(pooled[1], owners, top.sum(axis=0))
         windows.clear()
         owners.clear()
 
-    for nth, text in enumerate(texts):
+    sizes = np.ones((len(texts), 1))
+    for nth, own in enumerate(texts):
+        text = own.encode()
+        sizes[nth] = max(1, len(text))
         for start in range(0, len(text), WINDOW):
             windows.append(text[start : start + WINDOW])
             owners.append(nth)
@@ -210,5 +212,4 @@ def pooled_labels(net: Network, texts: list[bytes]) -> tuple[np.ndarray, np.ndar
                 flush()
     if windows:
         flush()
-    sizes = np.array([max(1, len(t)) for t in texts])[:, None]
     return pooled[0] / sizes, pooled[1] / sizes

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20  # bytes hashed at once
+TEXTS_AT_ONCE = 500  # texts whose word hashes are held at once
 
 _random = np.random.default_rng(20_240_229)
 _FOLD = np.arange(256)
@@ -35,6 +36,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = [_powers(_BASE, PIECE), _powers(pow(_BASE, -1, 1 << 64), PIECE)]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to hold all their word hashes."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(first, TEXTS_AT_ONCE)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     values = values ^ (values >> np.uint64(33))
@@ -107,6 +115,11 @@ def grams(hashes: np.ndarray, words: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
     """Per text its distinct shingle hashes in ascending order. A text of fewer
     words is one shingle; one without words has none."""
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _shingle_sets(texts[first : first + TEXTS_AT_ONCE], words)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, starts = word_hashes(texts)
     every = grams(hashes, words)
     for begin, end in zip(starts[:-1], starts[1:], strict=True):
