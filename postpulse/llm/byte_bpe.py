@@ -9,16 +9,16 @@ Defined results: a null or empty text has no ids (an empty binary); repeated
 rows stay repeated; a null id is kept.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.vocab import SPLIT_PATTERN, rank_encoding
+from postpulse.llm.vocab import SPLIT_PATTERN, rank_encoding, released
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
@@ -92,28 +92,31 @@ def decoded(ids: Column, rank_file: str) -> Column:
     """The bytes that packed ``ids`` stand for."""
 
     @F.pandas_udf(T.BinaryType())
-    def decode(packed):
-        import numpy as np
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with released(rank_encoding):
+            tokens = rank_encoding(rank_file)
 
-        tokens = rank_encoding(rank_file)
-        return packed.map(
-            lambda b: None if b is None else tokens.decode_bytes(np.frombuffer(b, "<u4").tolist())
-        )
+            def text(packed: bytes | None) -> bytes | None:
+                return packed and tokens.decode_bytes(np.frombuffer(packed, "<u4").tolist())
+
+            for packed in batches:
+                yield packed.map(text)
 
     return decode(ids)
 
 
 def _encoder(rank_file: str):
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = rank_encoding(rank_file)
-        for batch in batches:
-            ids = [
-                encoding.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4").tobytes()
-                for text in batch.column(1)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"]
-            )
+        with released(rank_encoding):
+            encoding = rank_encoding(rank_file)
+            for batch in batches:
+                ids = [
+                    encoding.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4").tobytes()
+                    for text in batch.column(1)
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"]
+                )
 
     return encode_batches
 

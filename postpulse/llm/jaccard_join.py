@@ -37,7 +37,7 @@ from postpulse.session import shared_dir
 #: A pair is linked if PERCENT * union <= 100 * intersection.
 PERCENT = 80
 #: Shingles of a cluster that one task searches by itself (8 bytes each).
-LOCAL_SHINGLES = 6_000_000
+LOCAL_SHINGLES = 4_000_000
 #: The weight of a binary search against reading a list's entries; more probes
 #: pay off where lists are long.
 PROBE_WEIGHT = 0.2
@@ -230,8 +230,10 @@ class ShingleIndex:
         shingles = np.concatenate(sets)
         owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
         order = np.argsort(shingles, kind="stable")
-        self.owners = owners[order]
-        self.shingles, starts = np.unique(shingles[order], return_index=True)
+        self.owners, shingles = owners[order], shingles[order]
+        del order, owners
+        starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        self.shingles = shingles[starts]
         self.edges = np.append(starts, len(shingles))
 
     def linked(self, query: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 # The split pattern that belongs to the byte-level rank files.
@@ -29,6 +31,16 @@ def rank_encoding(path: str):
     )
 
 
+@contextmanager
+def released(loader) -> Iterator[None]:
+    """Forget at the end of a task what ``loader`` keeps. Workers live on between tasks,
+    and an idle one would hold its vocabulary beside those of the stages after it."""
+    try:
+        yield
+    finally:
+        loader.cache_clear()
+
+
 @lru_cache(maxsize=2)
 def json_tokenizer(path: str):
     """The tokenizers-library tokenizer of a .json file, one thread per worker."""
