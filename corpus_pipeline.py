@@ -19,8 +19,18 @@ from postpulse.llm.vocab import vocabulary_path
 from postpulse.session import run_dir
 
 
+#: Rows that a Python worker gets at once. Whole documents are long rows, and workers
+#: that idle between stages keep the memory that their largest batch took.
+ROWS_AT_ONCE = 1_000
+
+
+def _send_fewer_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a recognisable language; texts that are null or hold no letter go."""
+    _send_fewer_rows(spark)
     net = language_id.fit(language_id.labelled_excerpts(docs, "text", "lang"))
     found = language_id.predicted(F.col("text"), net)
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
@@ -35,18 +45,21 @@ def remove_site_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    _send_fewer_rows(spark)
     groups = jaccard_join.duplicate_groups(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _send_fewer_rows(spark)
     found = decontamination.contaminated(docs, read(spark, tables, "benchmark"))
     return docs.join(found.select("doc_id"), "doc_id", "left_anti")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
+    _send_fewer_rows(spark)
     ranks = vocabulary_path("byte_bpe_50k.tiktoken")
     return byte_bpe.encode(docs, ranks).select(
         "doc_id",
