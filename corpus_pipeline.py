@@ -61,11 +61,11 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     """Token ids of every document, and the text that they decode to."""
     _send_fewer_rows(spark)
     ranks = vocabulary_path("byte_bpe_50k.tiktoken")
-    return byte_bpe.encode(docs, ranks).select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         "ids",
-        byte_bpe.decoded(F.col("ids"), ranks).cast("string").alias("text"),
+        F.col("decoded").cast("string").alias("text"),
     )
 
 

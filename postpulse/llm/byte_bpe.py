@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.llm.tables import stored
 from postpulse.llm.vocab import SPLIT_PATTERN, rank_encoding, released
 
 CHUNK_CHARS = 32_768
@@ -88,6 +89,18 @@ def encode_long(
     return ids.groupBy("id.key").agg(F.unhex(F.array_join(joined["ids"], "")).alias("ids"))
 
 
+def encode_and_decode(
+    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``encode``, and beside the ids the bytes that they stand for (``decoded``).
+
+    The ids are stored in between. In one pass, every task would run two Python
+    workers at once, each with its own vocabulary.
+    """
+    encoded = stored(encode(docs, rank_file, id_col, text_col), "token_ids")
+    return encoded.withColumn("decoded", decoded(F.col("ids"), rank_file))
+
+
 def decoded(ids: Column, rank_file: str) -> Column:
     """The bytes that packed ``ids`` stand for."""
 

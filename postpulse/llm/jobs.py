@@ -49,12 +49,11 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and decoded bytes."""
     ranks = vocabulary_path("byte_bpe_50k.tiktoken")
-    ids = byte_bpe.encode(documents(spark, tables), ranks)
-    return ids.select(
+    return byte_bpe.encode_and_decode(documents(spark, tables), ranks).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
