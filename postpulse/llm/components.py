@@ -17,6 +17,15 @@ def connected_members(membership: DataFrame) -> DataFrame:
     Each round is cut off by a checkpoint in the shared folder.
     """
     shared_dir(membership.sparkSession)
+    # Bonds with the same smallest member connect the same things, so they become one:
+    # near copies share hundreds of bonds, and the rounds need a single one of them.
+    smallest = membership.groupBy("bond").agg(F.min("member").alias("smallest"))
+    membership = (
+        membership.join(smallest, "bond")
+        .select("member", F.col("smallest").alias("bond"))
+        .distinct()
+        .checkpoint()
+    )
     known = membership.groupBy("member").agg(F.min("member").alias("component")).checkpoint()
     while True:
         per_bond = (

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_members
 from postpulse.llm.shingles import mixed, shingle_sets
+from postpulse.llm.tables import stored
 from postpulse.session import shared_dir
 
 #: A pair is linked if PERCENT * union <= 100 * intersection.
@@ -140,7 +141,7 @@ def _shared_shingles(texts: DataFrame, first: DataFrame) -> DataFrame:
         _prefix_packer(buckets), "bucket int, settled boolean, bonds binary, members binary"
     )
     shared = packed.groupBy("bucket").applyInArrow(_keep_shared, "bond long, member long")
-    shared = shared.distinct().checkpoint()
+    shared = stored(shared.distinct(), "shared_shingles")
     least = first.select(
         F.col("set_id").alias("member"), F.expr(f"greatest(1, ceil(n * {PERCENT} / 100) div 10)").alias("least")
     )
@@ -148,17 +149,19 @@ def _shared_shingles(texts: DataFrame, first: DataFrame) -> DataFrame:
         enough = shared.groupBy("member").agg(F.count("*").alias("n_shared")).join(least, "member")
         shared = shared.join(enough.where("n_shared >= least").select("member"), "member", "left_semi")
         counts = shared.groupBy("bond").agg(F.count("*").alias("frequency")).where("frequency > 1")
-        shared = shared.join(counts, "bond").select("member", "bond", "frequency").checkpoint()
+        shared = stored(
+            shared.join(counts, "bond").select("member", "bond", "frequency"), "shared_shingles"
+        )
         shared, ranked = shared.select("bond", "member"), shared
     rarest = Window.partitionBy("member").orderBy("frequency", "bond")
-    return (
+    rare = (
         ranked.withColumn("nth", F.row_number().over(rarest))
         .withColumn("n_shared", F.count("*").over(Window.partitionBy("member")))
         .join(least, "member")
         .where("nth <= n_shared - least + 1")
         .select("member", "bond")
-        .checkpoint()
     )
+    return stored(rare, "shared_shingles")
 
 
 def _prefix_packer(buckets: int):
