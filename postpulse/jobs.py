@@ -41,9 +41,15 @@ def sentiment_summary_compat(spark: SparkSession, base_dir: str, model: str = DE
     return sm.annotation_summary(tb.tweet_annotations(spark, base_dir), model, compat=True)
 
 
-def corpus_sentiment_summary(spark: SparkSession, base_dir: str, collection: str = "labelled_tweets") -> DataFrame:
-    """Summary over a document collection, every document scored with the lexicon."""
+def corpus_sentiment_summary(
+    spark: SparkSession, base_dir: str, collection: str = "labelled_tweets", model_dir: str | None = None
+) -> DataFrame:
+    """Summary over a document collection, scored with the lexicon or the model saved in ``model_dir``."""
     docs = coll.scan_collection(spark, base_dir, collection)
+    if model_dir:
+        from postpulse.plans import model as md
+
+        return sm.scored_summary(docs, md.model_scorer(_load_model(model_dir)))
     return sm.lexicon_summary(docs, tb.lexicon(spark, base_dir))
 
 

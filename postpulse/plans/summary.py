@@ -6,6 +6,8 @@ metric rows are laid out from that single row, so nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,14 @@ def annotation_summary(annotations: DataFrame, model: str = DEFAULT_MODEL, compa
     return summary_rows(counts, percent=percent)
 
 
+def scored_summary(posts: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summary over every row of ``posts``; ``scorer`` adds the column ``label``."""
+    return summary_rows(class_counts_from_labels(scorer(posts)))
+
+
 def lexicon_summary(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Summary over every row of ``posts``, each scored with the lexicon."""
-    scored = lx.annotate(posts, lexicon)
-    return summary_rows(class_counts_from_labels(scored))
+    return scored_summary(posts, lambda rows: lx.annotate(rows, lexicon))
 
 
 def status_summary(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:

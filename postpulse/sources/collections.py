@@ -102,6 +102,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def append_to_collection(
+    df: DataFrame, base_dir: str, name: str, fmt: str = "json", options: dict[str, str] | None = None
+) -> None:
+    """Append ``df`` to collection ``name``, which :func:`scan_collection` reads with the
+    same arguments: a folder of files, or a connector's own collection."""
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if fmt == "json":
+        writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", False)
+    if fmt in ("parquet", "json", "orc"):
+        writer.save(os.path.join(base_dir, f"{name}.{fmt}"))
+    else:
+        writer.option("collection", name).save()
+
+
 def append_documents(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to a JSON-lines collection; nothing already stored is replaced."""
     write_documents(df, path, mode="append", partition_by=partition_by)

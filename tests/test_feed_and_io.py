@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.plans import export as ex
 from postpulse.plans import feed as fd
+from postpulse.plans import summary as sm
 from postpulse.plans import validation as va
 from postpulse.sources import collections as coll
+from postpulse.sources import tables as tb
 from postpulse.sources.tables import FEED_MESSAGES, LABELLED_TWEETS
 from tests.compare import assert_same, spark_rows
 
@@ -167,3 +170,26 @@ def test_delete_by_key_empties_a_partition(spark, tmp_path):
     doomed = spark.createDataFrame([(1,), (3,), (99,)], "status_id long")
     ex.delete_by_key(spark, path, doomed, ["status_id"])
     assert sorted(r.status_id for r in ex.read_merged(spark, path).collect()) == [2]
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    messages = tb.feed_messages(spark, sf0001)
+    for plan in (fd.ingest(messages), fd.quarantine(messages), fd.delete_notices(messages)):
+        optimized = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_appended_collections_are_scanned_again(spark, tmp_path, fmt):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "_id long, text string")
+    for _ in range(2):
+        coll.append_to_collection(df, str(tmp_path), "posts", fmt)
+    stored = coll.scan_collection(spark, str(tmp_path), "posts", df.schema, fmt)
+    assert sorted(stored.collect()) == [(1, "a"), (1, "a"), (2, None), (2, None)]
+
+
+def test_summary_with_any_scorer(spark):
+    posts = spark.createDataFrame([("up",), ("up",), ("down",), (None,)], "text string")
+    labels = F.when(F.col("text") == "up", "positive").when(F.col("text") == "down", "negative")
+    got = sm.scored_summary(posts, lambda rows: rows.withColumn("label", labels))
+    assert sorted(int(r[1]) for r in got.collect()) == [1, 2, 67]

@@ -14,6 +14,7 @@ from postpulse.plans import keywords as kw
 from postpulse.plans import feed as fd
 from postpulse.sources import tables as tb
 from postpulse.streaming import jobs as sj
+from postpulse.streaming.continuous import STREAMS
 from tests.compare import assert_same, spark_rows
 
 
@@ -215,3 +216,18 @@ def test_keyword_filter_runs_before_the_shuffle(spark, sf0001, capsys):
     stream.explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange") < plan.index("Filter") < plan.index("EventTimeWatermark")
+
+
+def test_followed_folder_with_a_timed_trigger(spark, sf0001, work):
+    landing = f"{work}/landing"
+    tb.statuses(spark, sf0001).orderBy("received_at").coalesce(1).write.parquet(landing)
+    query = STREAMS["keyword_sentiment"](
+        spark, landing, sf0001, f"{work}/out", f"{work}/checkpoint", trigger="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sj.read_keyword_collection(spark, f"{work}/out").drop("processed_at")
+    exp = sj.keyword_sentiment_stream(spark, sf0001, f"{work}/once").drop("processed_at")
+    assert_same(spark_rows(got), spark_rows(exp), "followed folder")
