@@ -105,6 +105,11 @@ def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.evaluation_rows(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir))
 
 
+def confidence_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and coverage of each stored model, by the confidence at which neutral begins."""
+    return ev.confidence_thresholds(tb.tweet_annotations(spark, base_dir), tb.labelled_tweets(spark, base_dir))
+
+
 def accuracy_evaluation(
     spark: SparkSession, base_dir: str, csv_dir: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:

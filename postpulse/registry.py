@@ -20,6 +20,7 @@ JOBS = {
     "evaluation_rows": jobs.evaluation_rows,
     "evaluation_csv_export": jobs.evaluation_csv_export,
     "confusion_matrix": jobs.confusion_matrix,
+    "confidence_thresholds": jobs.confidence_thresholds,
     "lexicon_accuracy_evaluation": jobs.lexicon_accuracy_evaluation,
     "model_agreement": jobs.model_agreement,
     "labelled_validate": jobs.labelled_validate,
