@@ -438,3 +438,8 @@ def mention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon classes and percent positive per feed language."""
     return sm.language_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))
+
+
+def conversation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, authors, time span and lexicon classes of every reply conversation."""
+    return sm.conversation_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import lexicon as lx
 from postpulse.functions.annotations import label_array
 from postpulse.functions.metrics import percent_truncated_compat, summary_rows
+from postpulse.operators.components import connected_members
 from postpulse.operators.dedup import distinct_annotations, distinct_statuses
 
 DEFAULT_MODEL = "tweet_sentiment_a"
@@ -127,3 +128,30 @@ def language_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == lx.NEUTRAL).alias("neutral"),
     )
     return out.withColumn("pct_positive", percent_half_up("positive", "negative"))
+
+
+def conversation_sentiment(statuses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per reply conversation: size, authors, time span, lexicon classes, percent positive.
+
+    A conversation is everything connected by replies, in either direction, also
+    through statuses that the table doesn't hold; its id is the smallest in it. A
+    status without replies, or that only replies to itself, is in none.
+    """
+    from postpulse.functions.metrics import percent_half_up
+
+    posts = distinct_statuses(statuses, ["user_id", "created_at", "reply_to_id", "text"])
+    replies = posts.where("reply_to_id != status_id").select("status_id", "reply_to_id")
+    answered = replies.select("reply_to_id").distinct()
+    membership = replies.toDF("member", "bond").union(answered.select("reply_to_id", "reply_to_id"))
+    threads = connected_members(membership).toDF("status_id", "conversation_id")
+    scored = lx.annotate(posts.join(threads, "status_id"), lexicon)
+    out = scored.groupBy("conversation_id").agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count_distinct("user_id").alias("authors"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        F.count_if(F.col("label") == lx.POSITIVE).alias("positive"),
+        F.count_if(F.col("label") == lx.NEGATIVE).alias("negative"),
+        F.count_if(F.col("label") == lx.NEUTRAL).alias("neutral"),
+    )
+    return out.withColumn("pct_positive", percent_half_up("positive", "negative"))

@@ -60,6 +60,7 @@ JOBS = {
     "retweet_counts": jobs.retweet_counts,
     "mention_counts": jobs.mention_counts,
     "language_sentiment": jobs.language_sentiment,
+    "conversation_sentiment": jobs.conversation_sentiment,
     "trending_hashtags_stream": stream_jobs.trending_hashtags_stream,
     "trending_hashtags_event_time_stream": stream_jobs.trending_hashtags_event_time_stream,
     "keyword_sentiment_stream": stream_jobs.keyword_sentiment_stream,
