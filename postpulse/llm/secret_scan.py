@@ -37,12 +37,12 @@ RULES = (
         r"((?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+))",
         2,
         6,
-        r"(?i:passw|secret|token|api_?key)[a-z]*[\"']?\x20*[:=]",
+        r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]",
     ),
     Rule("access", r"(AKIA[A-Z0-9]+)", 1, 20, r"AKIA[A-Z0-9]{16}"),
     Rule("hex", r"([0-9a-f]+)", 1, 24, r"[0-9a-f]{24}"),
 )
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 BLOBS = "blob string"
 FINDINGS = "blob string, kind string, start int, end int"
