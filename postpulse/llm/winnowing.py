@@ -16,11 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM_WORDS = 3
-WINDOW_GRAMS = 16
+WINDOW_GRAMS = 8
 
 
 def fingerprint(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
-    """array<struct<hash: int, position: int>>: the kept hashes in text order;
+    """array<struct<hash: bigint, position: int>>: the kept hashes in text order;
     positions count words from 0."""
     words = F.filter(
         F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != ""
@@ -38,7 +38,7 @@ def _kept(hashes: Column, gram: int, window: int) -> Column:
     # A gram's hash combines its word hashes; words beyond a short text are null.
     grams = F.transform(
         F.sequence(F.lit(0), n_grams - 1),
-        lambda i: F.hash(*(F.get(hashes, i + j) for j in range(gram))),
+        lambda i: F.xxhash64(*(F.get(hashes, i + j) for j in range(gram))),
     )
 
     # Structs compare by hash, then by the negated position: of equal hashes the
@@ -60,7 +60,7 @@ def _kept(hashes: Column, gram: int, window: int) -> Column:
         lambda k: F.struct(k["hash"].alias("hash"), (-k["back"]).alias("position")),
     )
     return F.when(F.size(hashes) > 0, kept).otherwise(
-        F.array().cast("array<struct<hash:int,position:int>>")
+        F.array().cast("array<struct<hash:bigint,position:int>>")
     )
 
 
@@ -80,9 +80,7 @@ def _smallest_ahead(minima: Column, reach: int, window: int, then) -> Column:
 
 def as_text(hashes: Column) -> Column:
     """A fingerprint's hashes as text: hexadecimal, in text order."""
-    return F.array_join(
-        F.transform(hashes, lambda h: F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), " "
-    )
+    return F.array_join(F.transform(hashes, lambda hash_: F.hex(hash_)), " ")
 
 
 def likeness(one: Column, other: Column) -> Column:
