@@ -241,9 +241,9 @@ class ShingleIndex:
 
     def linked(self, query: np.ndarray) -> np.ndarray:
         """The sets whose overlap with ``query`` reaches PERCENT of the union."""
-        at = np.searchsorted(self.shingles, query)
-        at = at[at < len(self.shingles)]
-        at = at[np.isin(self.shingles[at], query, assume_unique=True)]
+        # A shingle that no set has is given the place of the next larger one.
+        at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
+        at = at[self.shingles[at] == query]
         least = int(_least_overlap(len(query)))
         if len(at) < least:
             return np.empty(0, np.int64)
