@@ -1,9 +1,10 @@
 """Training documents that contain test items, edited copies included.
 
-Runs of three words that occur in a test item are looked up in all documents and
-counted. An item's rare runs are its seeds: where a document has one, the passage
-around it is aligned with the item's words (Smith-Waterman), which scores copies
-with replaced, added or missing words as well.
+Every run of three words in a test item is a seed, however common it is: where a
+document has one, and enough of the item's words around it to reach the least
+score, the passage is aligned with the item's words (Smith-Waterman), which scores
+copies with replaced, added or missing words as well. What is found in a document
+thus depends on that document and the item alone.
 
 Defined results: null and empty texts match nothing, nor do items of fewer than
 three words; repeated items and repeated documents each give their own rows; a
@@ -22,10 +23,6 @@ from pyspark.sql import functions as F
 from postpulse.llm.shingles import PUNCTUATION, grams, in_slices, word_hashes
 
 SEED_WORDS = 3
-#: A seed is rare if at most this share of the documents' runs is equal to it; an
-#: item's LEAST_SEEDS rarest runs among those found are seeds in any case.
-RARE = 1e-6
-LEAST_SEEDS = 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: The share of an item's full score from which a passage counts as its copy.
 MIN_SCORE = 0.5
@@ -54,12 +51,8 @@ def contaminated(
     found = None
     for block in _blocks(items.where("text is not null")):
         names, words = [i for i, _ in block], _item_words([t for _, t in block])
-        counts = texts.select("text").mapInArrow(
-            _seed_counter(_runs_of(words)), "run long, n long"
-        )
-        seen = {r.run: r.n for r in counts.groupBy("run").agg(F.sum("n").alias("n")).toLocalIterator()}
         hits = texts.mapInArrow(
-            _aligner(words, _seeds(words, seen), min_score),
+            _aligner(words, min_score),
             f"{kinds}, score double, first_word int, end_word int",
         )
         items_here = texts.sparkSession.createDataFrame(
@@ -93,22 +86,15 @@ def _item_words(texts: list[str]) -> list[np.ndarray]:
     return np.split(hashes, starts[1:-1])
 
 
-def _runs_of(items: list[np.ndarray]) -> np.ndarray:
-    return np.unique(np.concatenate([grams(words, SEED_WORDS) for words in items]))
-
-
-def _seeds(items: list[np.ndarray], seen: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-    """Each rare run with the items and places that have it; key -1 holds the total
-    number of runs in the documents."""
-    most = RARE * seen.get(-1, 0)
-    seeds: dict[int, list[tuple[int, int]]] = {}
-    for nth, words in enumerate(items):
-        runs = grams(words, SEED_WORDS).view(np.int64).tolist()
-        by_count = sorted((seen[run], at, run) for at, run in enumerate(runs) if run in seen)
-        for rank, (count, at, run) in enumerate(by_count):
-            if count <= most or rank < LEAST_SEEDS:
-                seeds.setdefault(run, []).append((nth, at))
-    return seeds
+def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of the items in ascending order, with the item and the place of each."""
+    runs = [grams(words, SEED_WORDS) for words in items]
+    sizes = [len(r) for r in runs]
+    every = np.concatenate(runs)
+    nth = np.repeat(np.arange(len(items)), sizes)
+    at = np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(every, kind="stable")
+    return every[order], nth[order], at[order]
 
 
 class _Lookup:
@@ -138,27 +124,6 @@ def _within(places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return places[inside], text[inside]
 
 
-def _seed_counter(runs: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, total = _Lookup(runs), 0
-        counts = np.zeros(len(runs), np.int64)
-        for batch in in_slices(batches):
-            _, starts, every = _inner_runs(batch.column(0))
-            places, _ = _within(lookup.places(every), starts)
-            np.add.at(counts, np.searchsorted(lookup.runs, every[places]), 1)
-            total += len(every)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.append(lookup.runs[some].view(np.int64), -1)),
-                pa.array(np.append(counts[some], total)),
-            ],
-            names=["run", "n"],
-        )
-
-    return count
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The best local alignment's score and its end (exclusive) in ``passage``."""
     place = np.arange(len(passage) + 1)
@@ -177,20 +142,34 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _aligner(items: list[np.ndarray], seeds: dict[int, list[tuple[int, int]]], min_score: float):
+def _begins(
+    seeds: tuple[np.ndarray, np.ndarray, np.ndarray], found: np.ndarray, places: np.ndarray, texts: np.ndarray
+) -> Iterator[tuple[int, int, list[int]]]:
+    """(text, item, places where the item would begin) for the runs ``found``."""
+    runs, nth, at = seeds
+    first = np.searchsorted(runs, found)
+    sizes = np.searchsorted(runs, found, "right") - first
+    hit = np.repeat(np.arange(len(found)), sizes)
+    seed = np.arange(len(hit)) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+    every = np.unique(np.stack([texts[hit], nth[seed], places[hit] - at[seed]]), axis=1)
+    if not every.size:
+        return
+    edges = np.flatnonzero((every[:2, 1:] != every[:2, :-1]).any(axis=0)) + 1
+    for part in np.split(every, edges, axis=1):
+        yield int(part[0, 0]), int(part[1, 0]), part[2].tolist()
+
+
+def _aligner(items: list[np.ndarray], min_score: float):
+    seeds = _seeds(items)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(np.array(list(seeds), np.int64).view(np.uint64))
+        lookup = _Lookup(seeds[0])
         for batch in in_slices(batches):
             hashes, starts, every = _inner_runs(batch.column(1))
             places, texts = _within(lookup.places(every), starts)
-            # Where each item would begin, by text and item.
-            begins: dict[tuple[int, int], list[int]] = {}
-            for place, text in zip(places.tolist(), texts.tolist(), strict=True):
-                for nth, at in seeds[int(every[place : place + 1].view(np.int64)[0])]:
-                    begins.setdefault((text, nth), []).append(place - at)
             rows = []
-            for (text, nth), found in begins.items():
-                best = _best_passage(items[nth], hashes, starts[text : text + 2], sorted(set(found)))
+            for text, nth, begins in _begins(seeds, every[places], places, texts):
+                best = _best_passage(items[nth], hashes, starts[text : text + 2], begins, min_score)
                 if best[0] >= min_score:
                     rows.append((text, nth, *best))
             text, nth, score, first, end = zip(*rows, strict=True) if rows else ((),) * 5
@@ -209,10 +188,11 @@ def _aligner(items: list[np.ndarray], seeds: dict[int, list[tuple[int, int]]], m
 
 
 def _best_passage(
-    item: np.ndarray, hashes: np.ndarray, text: np.ndarray, begins: list[int]
+    item: np.ndarray, hashes: np.ndarray, text: np.ndarray, begins: list[int], min_score: float
 ) -> tuple[float, int, int]:
     """The best score over all places where ``item`` may begin; places closer than
-    half an item are looked at together."""
+    half an item are looked at together. Passages that cannot reach ``min_score``,
+    as too few of their words are the item's, are left out."""
     slack = len(item) // 2 + 2
     first, end = int(text[0]), int(text[1])
     best = (0.0, 0, 0)
@@ -223,10 +203,12 @@ def _best_passage(
             continue
         low = max(first, group[0] - slack)
         high = min(end, group[-1] + len(item) + slack)
-        score, stop = align(item, hashes[low:high])
-        share = score / (MATCH * len(item))
-        if share > best[0]:
-            stop += low - first
-            best = (share, max(0, stop - len(item)), stop)
+        passage = hashes[low:high]
+        if np.isin(passage, item).sum() >= min_score * len(item):
+            score, stop = align(item, passage)
+            share = score / (MATCH * len(item))
+            if share > best[0]:
+                stop += low - first
+                best = (share, max(0, stop - len(item)), stop)
         group = [begin]
     return best
