@@ -5,9 +5,9 @@ merge while lines are aggregated by hash. Lines whose estimate lies near the
 threshold are counted exactly before anything is removed.
 
 Defined results: a null text stays null; blank lines stay; a null site adds
-nothing to a line's spread; repeated rows stay repeated. A document of which such
-lines make up more than ``most_removed`` is a copy of a page rather than a page
-with boilerplate: it stays whole, for near-duplicate removal to judge.
+nothing to a line's spread; repeated rows stay repeated. A document without any
+other line is a copy of a page rather than a page with boilerplate: it stays whole,
+for near-duplicate removal to judge.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_SITES = 10
-MOST_REMOVED = 0.5
 #: Sketches of 2^9 registers err by about 5 %; estimates within 25 % are recounted.
 SKETCH_BITS = 9
 NEAR = 0.25
@@ -74,9 +73,9 @@ def document_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFra
     )
 
 
-def without_lines(text: Column, spread: Column, most_removed: float = MOST_REMOVED) -> Column:
+def without_lines(text: Column, spread: Column) -> Column:
     """``text`` without the lines whose hashes are in ``spread`` (null: none), or whole
-    where more than ``most_removed`` of it would go."""
+    where only blank lines would remain."""
     kept = F.array_join(
         F.filter(
             _lines(text),
@@ -84,8 +83,8 @@ def without_lines(text: Column, spread: Column, most_removed: float = MOST_REMOV
         ),
         "\n",
     )
-    enough = F.char_length(kept) >= F.char_length(text) * (1 - most_removed)
-    return F.when(spread.isNotNull() & enough, kept).otherwise(text)
+    has_own = F.trim(kept, F.lit(" \n")) != ""
+    return F.when(spread.isNotNull() & has_own, kept).otherwise(text)
 
 
 def remove_widespread_lines(
@@ -94,14 +93,13 @@ def remove_widespread_lines(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = MIN_SITES,
-    most_removed: float = MOST_REMOVED,
 ) -> DataFrame:
     """``docs`` with all its columns, ``text_col`` without boilerplate lines."""
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.col(text_col).alias("text")
     )
     found = document_boilerplate(rows, min_sites).alias("found")
-    text = without_lines(F.col(f"docs.{text_col}"), F.col("found.spread"), most_removed)
+    text = without_lines(F.col(f"docs.{text_col}"), F.col("found.spread"))
     return (
         docs.alias("docs")
         .join(found, F.col(f"docs.{id_col}") == F.col("found.id"), "left")
