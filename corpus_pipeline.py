@@ -29,9 +29,13 @@ def _send_fewer_rows(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a recognisable language; texts that are null or hold no letter go."""
+    """Documents whose text has a language. Only texts that are null or hold no letter
+    go; which language is predicted, and how surely, rejects none."""
     _send_fewer_rows(spark)
-    net = language_id.fit(language_id.labelled_excerpts(docs, "text", "lang"))
+    excerpts = language_id.labelled_excerpts(docs, "text", "lang")
+    if not excerpts:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    net = language_id.fit(excerpts)
     found = language_id.predicted(F.col("text"), net)
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
 
