@@ -14,6 +14,7 @@ from postpulse.llm import (
     decontamination,
     jaccard_join,
     language_id,
+    license_scan,
     line_dedup,
     secret_scan,
     token_counts,
@@ -78,6 +79,27 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices of all documents: the short phrases with their places, and the
+    labels of every licence found. The score is that of the surest notice."""
+    scanned = license_scan.scan(documents(spark, tables))
+    phrases = F.filter("found", lambda f: f["notice"] < len(license_scan.PHRASES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return scanned.withColumn("phrases", phrases).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases")["start"]).cast("long").alias("first_word"),
+        F.array_max(F.col("phrases")["start"]).cast("long").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.col("found")["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents by exact Jaccard links on five-word shingles."""
     return jaccard_join.duplicate_groups(documents(spark, tables))
