@@ -5,9 +5,10 @@ to a positive term and those equal to a negative term (each occurrence counts).
 More positive hits gives ``positive``, fewer gives ``negative``, equal gives
 ``neutral``; null or blank text has no label and zero hits.
 
-The words of the lexicon become two constant sets inside the plan, which Spark looks
-up by hash: scoring is a narrow projection without a shuffle, in batch and on streams,
-and a word costs the same whatever the lexicon's size.
+The words of a lexicon of common size become two constant sets inside the plan, which
+Spark looks up by hash: scoring is a narrow projection without a shuffle, in batch and
+on streams. A larger lexicon stays a table that the words of the texts are joined to
+(:func:`annotate` decides by its size; both ways give the same labels).
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ POSITIVE = "positive"
 NEGATIVE = "negative"
 NEUTRAL = "neutral"
 
+#: Terms that a query plan holds; a larger lexicon is joined.
+PLAN_TERMS = 5_000
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -76,22 +80,47 @@ def label_from_hits(pos: Column, neg: Column, content: Column) -> Column:
     )
 
 
+def joined_hits(texts: DataFrame, lexicon_df: DataFrame, text_col: str) -> DataFrame:
+    """(_text_key, positive_hits, negative_hits) per distinct text of ``texts`` that has
+    hits, from a join of its words with the lexicon table."""
+    distinct = texts.where(has_content(text_col)).select(text_key(text_col).alias("_text_key"), words(text_col).alias("_words"))
+    found = distinct.dropDuplicates(["_text_key"]).select("_text_key", F.explode("_words").alias("term"))
+    terms = lexicon_df.where(F.col("polarity").isin(POSITIVE, NEGATIVE)).select("term", "polarity").distinct()
+    return found.join(terms, "term").groupBy("_text_key").agg(
+        F.count_if(F.col("polarity") == POSITIVE).cast("int").alias("positive_hits"),
+        F.count_if(F.col("polarity") == NEGATIVE).cast("int").alias("negative_hits"),
+    )
+
+
+def text_key(text: Column | str) -> Column:
+    """128 bits that stand for a text in joins."""
+    return F.md5(F.col(text) if isinstance(text, str) else text)
+
+
 def annotate(
     df: DataFrame,
     lexicon_df: DataFrame,
     text_col: str = "text",
     label_col: str = "label",
     with_hits: bool = False,
+    plan_terms: int = PLAN_TERMS,
 ) -> DataFrame:
-    """Add ``label`` (and optionally ``positive_hits`` / ``negative_hits``) to ``df``."""
-    lex = Lexicon.from_table(lexicon_df)
-    if not with_hits:
-        return df.withColumn(label_col, lex.label(text_col))
-    pos, neg = lex.hits(text_col)
-    return (
-        df.withColumn("positive_hits", pos)
-        .withColumn("negative_hits", neg)
-        .withColumn(
-            label_col, label_from_hits(F.col("positive_hits"), F.col("negative_hits"), has_content(text_col))
-        )
+    """Add ``label`` (and optionally ``positive_hits`` / ``negative_hits``) to ``df``.
+
+    A lexicon of more than ``plan_terms`` rows is joined instead of becoming part of the plan.
+    """
+    if lexicon_df.limit(plan_terms + 1).count() > plan_terms:
+        hits = joined_hits(df, lexicon_df, text_col)
+        scored = df.withColumn("_text_key", text_key(text_col)).join(hits, "_text_key", "left").drop("_text_key")
+        pos, neg = (F.coalesce(c, F.lit(0)) for c in ("positive_hits", "negative_hits"))
+    else:
+        lex = Lexicon.from_table(lexicon_df)
+        if not with_hits:
+            return df.withColumn(label_col, lex.label(text_col))
+        scored = df
+        pos, neg = lex.hits(text_col)
+    scored = scored.withColumns({"positive_hits": pos, "negative_hits": neg})
+    labelled = scored.withColumn(
+        label_col, label_from_hits(F.col("positive_hits"), F.col("negative_hits"), has_content(text_col))
     )
+    return labelled if with_hits else labelled.drop("positive_hits", "negative_hits")

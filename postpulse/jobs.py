@@ -400,24 +400,51 @@ def caller_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return md.score_with_caller_model(posts, fn)
 
 
+def sentence_scorer(spark: SparkSession, base_dir: str, model_dir: str | None = None):
+    """The scorer of sentences: the stored weights of the table ``sentence_model``, or the
+    Spark ML sentiment pipeline saved in ``model_dir``."""
+    from pyspark.ml import PipelineModel
+
+    from postpulse.plans import sentences as sn
+
+    if model_dir is None:
+        return sn.weighted(tb.sentence_model(spark, base_dir))
+    return sn.fitted(PipelineModel.load(model_dir))
+
+
 def pretrained_model_annotate(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sentence sentiment annotations for every labelled document and distinct status.
 
-    ``model_dir`` names a saved Spark ML sentiment pipeline (text in,
-    class probabilities out). Without it the pipeline is trained on the
-    labelled corpus and saved first, then loaded back for annotation.
+    Sentences are scored with the stored sentence model, or with a saved Spark ML sentiment
+    pipeline that ``model_dir`` names.
     """
     from postpulse.plans import sentences as sn
 
-    model = train_saved_model(spark, base_dir, None) if model_dir is None else _load_model(model_dir)
     docs = sn.documents_from(tb.labelled_tweets(spark, base_dir), tb.statuses(spark, base_dir))
-    return sn.annotate_sentences(docs, model, ["source", "doc_id"])
+    return sn.annotate_sentences(docs, sentence_scorer(spark, base_dir, model_dir), ["source", "doc_id"])
 
 
-def _load_model(path: str):
-    from pyspark.ml import PipelineModel
+def model_sentiment_summary(
+    spark: SparkSession, base_dir: str, scorer: str = "stored", model_dir: str | None = None
+) -> DataFrame:
+    """The three summary metrics over the statuses, scored with any model.
 
-    return PipelineModel.load(path)
+    ``scorer`` is ``stored`` (sentences scored with the stored sentence model; a status
+    counts in each class that one of its sentences has), ``trained`` (the same with a Spark
+    ML pipeline, from ``model_dir`` or trained on the labelled corpus) or ``lexicon``.
+    """
+    from postpulse.plans import sentences as sn
+
+    posts = distinct_statuses(tb.statuses(spark, base_dir), ["text"])
+    if scorer == "lexicon":
+        return sm.lexicon_summary(posts, tb.lexicon(spark, base_dir))
+    if scorer == "trained":
+        score = sn.fitted(train_saved_model(spark, base_dir)) if model_dir is None else sentence_scorer(spark, base_dir, model_dir)
+    elif scorer == "stored":
+        score = sentence_scorer(spark, base_dir)
+    else:
+        raise ValueError(f"no scorer {scorer!r}; there are stored, trained and lexicon")
+    return sm.sentence_summary(posts, score)
 
 
 def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:

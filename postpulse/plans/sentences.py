@@ -1,63 +1,100 @@
 """Sentence-level sentiment annotation, in the shape of stored model annotations.
 
 Each document's text is cut into sentences (a run of text up to and including
-its closing ``.``, ``!`` or ``?`` marks), each sentence is scored by a Spark ML
-sentiment model, and the results are gathered back into one
+its closing ``.``, ``!`` or ``?`` marks), each sentence is scored, and the results are
+gathered back into one
 ``array<struct<annotatorType, begin, end, result, metadata>>`` per document,
 ordered by position, with inclusive character offsets - the same shape as the
 ``tweet_annotations.sentiment`` column. Null text gives a null array, blank
 text an empty one.
 
-Sentence cutting is built-in Spark expressions (``regexp_extract_all`` tiles
-the text, offsets are running sums of piece lengths), so only the model's own
-stages run per sentence.
+A scorer takes sentences (key columns, ``sentence_no``, ``begin``, ``end``, ``text``) and
+returns them with ``score``, the probability that a sentence is positive. There are two:
+stored weights of words and word pairs (:func:`weighted`) and a fitted Spark ML pipeline
+(:func:`fitted`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postpulse.functions.text import words
 from postpulse.plans import model as md
 from postpulse.sources.tables import ANNOTATION
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 # Pieces that tile any text: a run without closing marks plus its marks, or marks alone.
 SENTENCE_PIECE = r"[^.!?]+[.!?]*|[.!?]+"
 ANNOTATOR_TYPE = "category"
 
 
-def sentence_spans(text_col: str = "text"):
-    """array<struct<begin, end, sentence>>: trimmed sentences with inclusive offsets."""
-    pieces = F.regexp_extract_all(F.col(text_col), F.lit(SENTENCE_PIECE), 0)
-    lengths = F.transform(pieces, lambda p: F.length(p))
-    starts = F.transform(
-        pieces, lambda p, i: F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda acc, x: acc + x)
+def sentences(docs: DataFrame, key_cols: list[str]) -> DataFrame:
+    """(*key_cols, sentence_no, begin, end, text): trimmed sentences with inclusive
+    offsets, numbered from 0. Offsets are one running sum per document."""
+    pieces = docs.select(*key_cols, F.posexplode(F.regexp_extract_all("text", F.lit(SENTENCE_PIECE), 0)).alias("nth", "piece"))
+    in_order = Window.partitionBy(*key_cols).orderBy("nth")
+    placed = pieces.select(
+        *key_cols,
+        "nth",
+        F.sum(F.length("piece")).over(in_order).alias("piece_end"),
+        F.regexp_replace("piece", r"^\s+", "").alias("piece"),
     )
-    spans = F.transform(
-        F.arrays_zip(pieces.alias("p"), starts.alias("s")),
-        lambda z: F.struct(
-            (z["s"] + F.length(z["p"]) - F.length(F.regexp_replace(z["p"], r"^\s+", ""))).alias("begin"),
-            F.regexp_replace(F.regexp_replace(z["p"], r"^\s+", ""), r"\s+$", "").alias("sentence"),
-        ),
-    )
-    kept = F.filter(spans, lambda s: F.length(s["sentence"]) > 0)
-    return F.transform(
-        kept,
-        lambda s: F.struct(
-            s["begin"].cast("int").alias("begin"),
-            (s["begin"] + F.length(s["sentence"]) - 1).cast("int").alias("end"),
-            s["sentence"].alias("sentence"),
-        ),
+    begin = F.col("piece_end") - F.length("piece")
+    trimmed = placed.select(*key_cols, "nth", begin.alias("begin"), F.regexp_replace("piece", r"\s+$", "").alias("text"))
+    return trimmed.where(F.length("text") > 0).select(
+        *key_cols,
+        (F.row_number().over(in_order) - 1).alias("sentence_no"),
+        F.col("begin").cast("int").alias("begin"),
+        (F.col("begin") + F.length("text") - 1).cast("int").alias("end"),
+        "text",
     )
 
 
-def annotate_sentences(docs: DataFrame, model: PipelineModel, key_cols: list[str], threshold: float = md.DEFAULT_THRESHOLD) -> DataFrame:
-    """``docs`` keys plus ``sentiment``: one annotation per sentence of ``text``."""
-    spans = docs.select(*key_cols, F.posexplode(sentence_spans("text")).alias("sentence_no", "span"))
-    sentences = spans.select(*key_cols, "sentence_no", "span.begin", "span.end", F.col("span.sentence").alias("text"))
-    scored = md.positive_probability(model, sentences)
+def sentence_features(text: Column | str) -> Column:
+    """The words of a sentence and its pairs of neighbouring words, joined by a space."""
+    ws = words(text)
+    pairs = F.zip_with(ws, F.slice(ws, 2, F.greatest(F.size(ws), F.lit(1))), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
+    # The last word has no neighbour, and its pair ends with the space.
+    return F.concat(ws, F.filter(pairs, lambda p: ~F.endswith(p, F.lit(" "))))
+
+
+def weighted(weights: DataFrame) -> Scorer:
+    """A scorer from a table (feature, weight): thousandths of the log-odds of positive
+    that each occurrence of a word or word pair adds to its sentence.
+
+    Features meet their weights in a join and are summed per sentence before anything is
+    sent, so the table can have any size.
+    """
+    known = weights.groupBy("feature").agg(F.sum("weight").alias("weight"))
+
+    def score(rows: DataFrame) -> DataFrame:
+        kept = [c for c in rows.columns if c != "text"]
+        features = rows.select(*kept, F.explode_outer(sentence_features("text")).alias("feature"))
+        total = F.coalesce(F.sum("weight"), F.lit(0)) / 1000.0
+        summed = features.join(known, "feature", "left").groupBy(*kept).agg(total.alias("log_odds"))
+        return summed.select(*kept, (1.0 / (1.0 + F.exp(-F.col("log_odds")))).alias("score"))
+
+    return score
+
+
+def fitted(model: PipelineModel) -> Scorer:
+    """A scorer from a fitted Spark ML sentiment pipeline."""
+    return lambda rows: md.positive_probability(model, rows)
+
+
+def annotate_sentences(docs: DataFrame, scorer: Scorer, key_cols: list[str], threshold: float = md.DEFAULT_THRESHOLD) -> DataFrame:
+    """``docs`` plus ``sentiment``: one annotation per sentence of ``text``.
+
+    A sentence is positive or negative if that is at least ``threshold`` likely, else
+    neutral. ``key_cols`` identify a document.
+    """
+    scored = scorer(sentences(docs, key_cols))
     ann = F.struct(
         F.lit(ANNOTATOR_TYPE).alias("annotatorType"),
         F.col("begin"),

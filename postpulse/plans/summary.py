@@ -52,6 +52,19 @@ def scored_summary(posts: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -
     return summary_rows(class_counts_from_labels(scorer(posts)))
 
 
+def sentence_summary(posts: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summary over ``posts`` (status_id, text): a post counts in each class that one of its
+    sentences has. ``scorer`` scores sentences (see :mod:`postpulse.plans.sentences`)."""
+    from postpulse.plans import model as md
+    from postpulse.plans.sentences import sentences
+
+    labelled = scorer(sentences(posts, ["status_id"])).select("status_id", md.label_three_way(F.col("score")).alias("label"))
+    per_post = labelled.groupBy("status_id").agg(
+        F.bool_or(F.col("label") == lx.POSITIVE).alias("has_pos"), F.bool_or(F.col("label") == lx.NEGATIVE).alias("has_neg")
+    )
+    return summary_rows(per_post.agg(F.count_if("has_pos").alias("pos"), F.count_if("has_neg").alias("neg")))
+
+
 def lexicon_summary(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Summary over every row of ``posts``, each scored with the lexicon."""
     return scored_summary(posts, lambda rows: lx.annotate(rows, lexicon))

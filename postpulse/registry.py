@@ -56,6 +56,7 @@ JOBS = {
     "sentiment_model_score_statuses": jobs.sentiment_model_score_statuses,
     "caller_model_score": jobs.caller_model_score,
     "pretrained_model_annotate": jobs.pretrained_model_annotate,
+    "model_sentiment_summary": jobs.model_sentiment_summary,
     "author_sentiment": jobs.author_sentiment,
     "retweet_counts": jobs.retweet_counts,
     "mention_counts": jobs.mention_counts,

@@ -92,6 +92,13 @@ WATCH_TERMS = T.StructType(
     ]
 )
 
+SENTENCE_MODEL = T.StructType(
+    [
+        T.StructField("feature", T.StringType()),
+        T.StructField("weight", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "statuses": STATUSES,
     "feed_messages": FEED_MESSAGES,
@@ -99,6 +106,7 @@ SCHEMAS = {
     "tweet_annotations": TWEET_ANNOTATIONS,
     "lexicon": LEXICON,
     "watch_terms": WATCH_TERMS,
+    "sentence_model": SENTENCE_MODEL,
 }
 
 
@@ -137,3 +145,7 @@ def lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watch_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "watch_terms")
+
+
+def sentence_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sentence_model")

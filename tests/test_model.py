@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from itertools import groupby
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -64,15 +67,58 @@ def test_sentence_annotations(spark, sf0001):
         "doc_id string, text string",
     )
     spans = {
-        r.doc_id: None if r.s is None else [(s.begin, s.end, s.sentence) for s in r.s]
-        for r in docs.select("doc_id", sn.sentence_spans().alias("s")).collect()
+        key: [(r.begin, r.end, r.text) for r in sorted(rows, key=lambda r: r.sentence_no)]
+        for key, rows in groupby(sn.sentences(docs, ["doc_id"]).orderBy("doc_id").collect(), lambda r: r.doc_id)
     }
     assert spans["a"] == [(0, 9, "I love it."), (12, 21, "I hate it!"), (23, 24, "ok")]
     assert spans["b"] == [(2, 12, "Great day?!")]
     assert spans["c"] == [(0, 2, "...")]
-    assert spans["d"] == [] and spans["e"] is None
+    assert spans.keys() == {"a", "b", "c"}
     model = md.train(tb.labelled_tweets(spark, sf0001))
-    out = {r.doc_id: r.sentiment for r in sn.annotate_sentences(docs, model, ["doc_id"]).collect()}
+    out = {r.doc_id: r.sentiment for r in sn.annotate_sentences(docs, sn.fitted(model), ["doc_id"]).collect()}
     assert [(x.begin, x.end) for x in out["a"]] == [(0, 9), (12, 21), (23, 24)]
     assert all(x.result in ("positive", "negative", "neutral") for x in out["a"])
     assert out["d"] == [] and out["e"] is None
+
+
+# Made-up weights and posts.
+WEIGHTS = {"good": 900, "not good": -2500, "bad": -700, "so bad": 300, "a": 10, "good good": 50}
+POSTS = [
+    "Good. Not good! so BAD", "not  good", "good-good good", "a", "...", "", " ", None, "bad? bad. Good", "\u00c9good bad",
+    "x" * 3000 + ". good! " * 400,
+]
+
+
+def plain_labels(text):
+    """The labels of a text's sentences, by a plain reading of the weights."""
+    labels = []
+    for piece in re.findall(r"[^.!?]+[.!?]*|[.!?]+", text or ""):
+        if piece.strip():
+            folded = "".join(c.lower() if c.isascii() else c for c in piece)
+            ws = re.findall("[a-z]+", folded)
+            total = sum(WEIGHTS.get(f, 0) for f in ws + [" ".join(pair) for pair in zip(ws, ws[1:])])
+            p = 1 / (1 + math.exp(-total / 1000))
+            labels.append("positive" if p >= 0.6 else "negative" if p <= 0.4 else "neutral")
+    return labels
+
+
+def test_stored_sentence_model(spark):
+    from postpulse.plans import sentences as sn
+    from postpulse.plans import summary as sm
+
+    weights = spark.createDataFrame(list(WEIGHTS.items()), "feature string, weight int")
+    posts = spark.createDataFrame(list(enumerate(POSTS)), "status_id long, text string")
+    out = sn.annotate_sentences(posts, sn.weighted(weights), ["status_id"]).orderBy("status_id").collect()
+    assert [None if r.sentiment is None else [a.result for a in r.sentiment] for r in out] == [
+        None if text is None else plain_labels(text) for text in POSTS
+    ]
+    neg, pos = (sum(c in plain_labels(t) for t in POSTS) for c in ("negative", "positive"))
+    rows = {r.metric: r.value for r in sm.sentence_summary(posts, sn.weighted(weights)).collect()}
+    assert list(rows.values())[:2] == [neg, pos]
+
+
+def test_summary_takes_any_scorer(spark, sf0001):
+    lexicon = jobs.model_sentiment_summary(spark, sf0001, scorer="lexicon").collect()
+    assert lexicon == jobs.sentiment_summary_statuses(spark, sf0001).collect()
+    for scorer in ("stored", "trained"):
+        assert jobs.model_sentiment_summary(spark, sf0001, scorer=scorer).count() == 3
