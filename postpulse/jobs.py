@@ -452,6 +452,13 @@ def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return sm.author_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir))
 
 
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How influential each author is, by repeats from authors who are repeated themselves."""
+    from postpulse.plans import authors
+
+    return authors.author_influence(tb.statuses(spark, base_dir))
+
+
 def retweet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeats and repeating authors per repeated status."""
     return ht.retweet_counts(tb.statuses(spark, base_dir))

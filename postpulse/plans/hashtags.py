@@ -167,29 +167,48 @@ def rank_candidates(occ: DataFrame, k: int, length_s: int, block_s: int, eps: fl
     return kept.select("_key", "_b")
 
 
-def trending_hashtags(
-    statuses: DataFrame,
+def top_tags_of_windows(
+    occ: DataFrame,
     length_s: int = TREND_LENGTH_S,
     slide_s: int = TREND_SLIDE_S,
     k: int = TOP_K,
-    ts_col: str = "received_at",
     block_s: int = 60,
+    ends: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Top k tags of every sliding window that holds a tag.
+    """Top k tags of every sliding window over the uses ``occ`` (tag, ts).
 
     Tags that provably cannot reach the top k of a block of windows (see
     :func:`rank_candidates`) are left out before the per-window counts are
     built; with a one-second slide this skips most of the long tail of rare
-    tags. ``block_s=0`` builds every count.
+    tags. ``block_s=0`` builds every count. ``ends`` = (after, until) asks only for windows
+    that end within these seconds since 1970; other blocks are not built.
     """
-    if slide_s != 1 or not block_s or length_s % block_s:
-        return top_tags_per_window(hashtag_sliding_counts(statuses, length_s, slide_s, ts_col), k)
-    occ = tag_occurrence_times(statuses, ts_col)
-    keep = rank_candidates(occ, k, length_s, block_s)
-    counts = sliding_counts(occ, "tag", "ts", length_s, 1, bucket_s=block_s, keep=keep)
+    keep = None
+    bucket_s = 3600
+    if slide_s == 1 and block_s and not length_s % block_s:
+        bucket_s = block_s
+        keep = rank_candidates(occ, k, length_s, block_s)
+        if ends:
+            keep = keep.where(F.col("_b").between((ends[0] + 1) // block_s, ends[1] // block_s))
+    counts = sliding_counts(occ, "tag", "ts", length_s, slide_s, bucket_s=bucket_s, keep=keep)
+    if ends:
+        end = F.unix_seconds("window_end")
+        counts = counts.where((end > ends[0]) & (end <= ends[1]))
     return top_tags_per_window(counts, k)
 
 
+def trending_hashtags(
+    statuses: DataFrame,
+    length_s: int = TREND_LENGTH_S,
+    slide_s: int = TREND_SLIDE_S,
+    k: int = TOP_K,
+    ts_col: str = "received_at",
+    block_s: int = 60,
+) -> DataFrame:
+    """Top k tags of every sliding window that holds a tag, copies of a status counting once."""
+    return top_tags_of_windows(tag_occurrence_times(statuses, ts_col), length_s, slide_s, k, block_s)
+
+
 def trending_now(statuses: DataFrame, length_s: int = TREND_LENGTH_S, k: int = TOP_K) -> DataFrame:
     """Top k tags of the latest closed window, ending at the last arrival's whole second."""
     latest_s = F.floor(statuses.select(F.max(F.unix_micros("received_at"))).scalar() / 1_000_000)

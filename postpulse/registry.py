@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from postpulse import jobs
+from postpulse.streaming import alerts
 from postpulse.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -58,6 +59,7 @@ JOBS = {
     "pretrained_model_annotate": jobs.pretrained_model_annotate,
     "model_sentiment_summary": jobs.model_sentiment_summary,
     "author_sentiment": jobs.author_sentiment,
+    "author_influence": jobs.author_influence,
     "retweet_counts": jobs.retweet_counts,
     "mention_counts": jobs.mention_counts,
     "language_sentiment": jobs.language_sentiment,
@@ -75,5 +77,8 @@ JOBS = {
     "feed_ingest_stream": stream_jobs.feed_ingest_stream,
     "feed_trending_hashtags_stream": stream_jobs.feed_trending_hashtags_stream,
     "feed_keyword_sentiment_stream": stream_jobs.feed_keyword_sentiment_stream,
+    "feed_keyword_collection": stream_jobs.feed_keyword_collection,
+    "watch_term_alerts": alerts.watch_term_alerts,
+    "rising_hashtags_stream": alerts.rising_hashtags_stream,
     "sentiment_model_keyword_stream": stream_jobs.sentiment_model_keyword_stream,
 }

@@ -15,6 +15,7 @@ below the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,22 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import lexicon as lx
+from postpulse.functions.annotations import first_label
 from postpulse.functions.metrics import summary_rows
 from postpulse.plans import feed as fd
-from postpulse.plans.hashtags import top_tags_per_window
-from postpulse.plans.keywords import WINDOW_SLIDE_S
+from postpulse.plans.hashtags import top_tags_of_windows
+from postpulse.plans.export import KEYWORD_ROW_SCHEMA
+from postpulse.plans.keywords import WINDOW_LENGTH_S, WINDOW_SLIDE_S, with_windows
+from postpulse.plans.sentences import annotate_sentences, weighted
 from postpulse.session import run_dir
 from postpulse.sources import tables as tb
 from postpulse.streaming import pipelines as pl
 from postpulse.streaming import sinks
-from postpulse.functions.text import hashtags
-from postpulse.streaming.sliding import DEFAULT_BUCKETS, sliding_counts_stream
+from postpulse.functions.text import contains_literal, hashtags
+from postpulse.streaming.recent import RecentPosts, closed, start_recent
+from postpulse.streaming.sinks import run_to_end
 from postpulse.streaming.sources import feed_stream, status_stream
+from postpulse.streaming.stores import BatchCollection, StoredIds, stored_ids
 
 TRENDING_TRIGGER = "1 second"
 KEYWORD_TRIGGER = "300 seconds"
@@ -48,14 +54,6 @@ def _writer(df: DataFrame, checkpoint: str, trigger: str | None, output_mode: st
     return w.trigger(processingTime=trigger)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait until an available-now query has processed all input; re-raise its error."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
-
-
 # --- trending hashtags ----------------------------------------------------------
 
 
@@ -69,31 +67,23 @@ def start_trending_hashtags(
     lateness_s: int = 0,
     length_s: int = 300,
     slide_s: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
-    salted: bool = False,
 ) -> StreamingQuery:
-    """Top k tags of every sliding window, written once per window after it closes.
-
-    All of a window's tag counts are emitted in the batch in which the
-    watermark passes its end, so ranking inside the batch ranks whole windows.
-    With a one-second slide the counts come from the change-point operator in
-    :mod:`postpulse.streaming.sliding`; other slides use Spark's sliding window
-    over per-slide panes.
+    """Top k tags of every sliding window, written in the batch that closes the window.
 
-    State is kept by bucket of the tag, so ``buckets`` must stay the same for as long
-    as a checkpoint is used; it does not follow any session setting.
+    Each batch ranks the windows that its latest arrival has passed (by ``lateness_s``),
+    from its own posts and those of the last ``length_s`` seconds.
     """
-    deduped = pl.distinct_arrivals(statuses, ts_col, lateness_s, salted=salted)
-    if slide_s == 1:
-        occ = deduped.select(F.explode(hashtags("text")).alias("tag"), F.col(ts_col))
-        counts = sliding_counts_stream(occ, "tag", ts_col, length_s, buckets=buckets, top_k=k)
-    else:
-        counts = pl.sliding_tag_counts(deduped, ts_col, length_s, slide_s)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(top_tags_per_window(batch, k), out_dir, batch_id)
+    def tagged(batch: DataFrame) -> DataFrame:
+        return batch.select("status_id", ts_col, hashtags("text").alias("tags")).where(F.size("tags") > 0)
+
+    def trending(posts: DataFrame, after: int, until: int) -> DataFrame:
+        uses = posts.distinct().select(F.explode("tags").alias("tag"), F.col(ts_col).alias("ts"))
+        return top_tags_of_windows(uses, length_s, slide_s, k, ends=(after, until))
 
-    return _writer(counts, checkpoint, trigger).foreachBatch(write).start()
+    return start_recent(
+        statuses, tagged, trending, out_dir, checkpoint, trigger, keep_s=length_s, ts_col=ts_col, lateness_s=lateness_s
+    )
 
 
 def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -260,7 +250,7 @@ def keyword_sentiment_once(spark: SparkSession, base_dir: str, work_dir: str | N
 
 def start_hashtag_counts(statuses: DataFrame, out_dir: str, checkpoint: str, trigger: str | None = TRENDING_TRIGGER) -> StreamingQuery:
     """Running count per tag; each batch appends the counts it changed (update mode)."""
-    from postpulse.functions.text import hashtags
+    from postpulse.functions.text import contains_literal, hashtags
 
     deduped = pl.distinct_arrivals(statuses)
     counts = deduped.select(F.explode(hashtags("text")).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
@@ -361,59 +351,66 @@ def watch_term_sentiment_stream(spark: SparkSession, base_dir: str, work_dir: st
 # --- raw feed -------------------------------------------------------------------------------
 
 
-def start_feed_ingest(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = TRENDING_TRIGGER) -> list[StreamingQuery]:
-    """Two queries over the message stream, each with its own checkpoint.
+def start_feed_ingest(
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: str | None = TRENDING_TRIGGER,
+    follow: Callable[[DataFrame, DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Clean statuses, quarantined messages and delete notices from the message stream.
 
-    * ``clean``: valid statuses, one per status_id from its smallest offset. A
-      stateful ``min_by`` per status_id in update mode re-emits the same row when
-      a later copy arrives, so the clean table is an update log read per key. One
-      row without an id carries the latest arrival of all other messages: time goes
-      on for readers of the log while only notices arrive.
-    * ``rejected``: quarantined messages with their reason, and delete notices,
-      appended by the exactly-once file sink.
-    """
-    parsed = fd.parse_messages(messages)
-    key = F.when(F.col("kind") == "status", F.col("status_id")).alias("status_id")
-    fields = F.struct(
-        "created_at", "user_id", "screen_name", "text", "lang", "reply_to_id",
-        F.col("msg_offset").alias("first_offset"), "arrived_at",
-    )
-    first = parsed.groupBy(key).agg(
-        F.min_by(F.when(F.col("kind") == "status", fields), F.col("msg_offset")).alias("f"),
-        F.max("arrived_at").alias("latest"),
-    )
-    arrived = F.when(F.col("status_id").isNull(), F.col("latest")).otherwise(F.col("f.arrived_at"))
-    clean = first.select("status_id", "f.*", arrived.alias("arrival")).drop("arrived_at").withColumnRenamed("arrival", "arrived_at")
+    Each batch is parsed once and stored under its number:
 
-    def write_clean(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, os.path.join(out_dir, "clean"), batch_id)
+    * ``clean``: valid statuses whose id no earlier batch had, from their smallest offset.
+      One row without an id carries the latest arrival of all messages: time goes on for
+      readers of the table while only notices arrive;
+    * ``quarantine``: rejected messages with their reason;
+    * ``deletes``: the statuses that notices name.
 
-    q1 = _writer(clean, os.path.join(checkpoint_dir, "clean"), trigger, "update").foreachBatch(write_clean).start()
-    side = parsed.where(F.col("kind") == "rejected").select("msg_offset", "reason")
-    q2 = _writer(side, os.path.join(checkpoint_dir, "quarantine"), trigger).format("parquet").start(os.path.join(out_dir, "quarantine"))
-    deletes = parsed.where(F.col("is_delete") & F.col("deleted_id").isNotNull()).select(
-        F.col("deleted_id").alias("status_id"), "msg_offset", "arrived_at"
-    )
-    q3 = _writer(deletes, os.path.join(checkpoint_dir, "deletes"), trigger).format("parquet").start(os.path.join(out_dir, "deletes"))
-    return [q1, q2, q3]
+    Ids are looked up in a stored table, so a redelivery counts once however late it comes
+    and nothing but that table grows. ``follow(clean, deletes, number)`` runs at the end of
+    every batch, with the rows that it stored.
+    """
+    seen = StoredIds(os.path.join(checkpoint_dir, "ids"))
+    schema = T.StructType([*fd.ingest(messages).schema.fields])
+
+    def step(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        parsed = fd.parse_messages(batch).persist()
+        first = fd.first_statuses(parsed)
+        new = first.join(seen.known(first, number), "status_id", "left_anti")
+        time = parsed.agg(F.max("arrived_at").alias("arrived_at"))
+        sinks.write_batch(new.unionByName(time, allowMissingColumns=True), f"{out_dir}/clean", number)
+        clean = sinks.read_one_batch(spark, f"{out_dir}/clean", number, schema)
+        seen.add(clean.where("status_id is not null"), number)
+        rejected = parsed.where(F.col("kind") == "rejected").select("msg_offset", "reason")
+        sinks.write_batch(rejected, f"{out_dir}/quarantine", number)
+        deletes = parsed.where(F.col("is_delete") & F.col("deleted_id").isNotNull()).select(
+            F.col("deleted_id").alias("status_id"), "msg_offset", "arrived_at"
+        )
+        sinks.write_batch(deletes, f"{out_dir}/deletes", number)
+        if follow:
+            follow(clean, deletes, number)
+        parsed.unpersist()
+
+    return sinks.start_batches(messages, step, os.path.join(checkpoint_dir, "feed"), trigger)
 
 
 def read_clean_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = sinks.read_batches(spark, os.path.join(out_dir, "clean")).where("status_id is not null")
-    return sinks.latest_per_key(log, ["status_id"]).select(*fd.STATUS_COLUMNS)
+    return sinks.read_batches(spark, os.path.join(out_dir, "clean")).where("status_id is not null").select(*fd.STATUS_COLUMNS)
 
 
 def feed_ingest_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean statuses ingested from the feed read as a stream."""
     work = work_dir or run_dir(spark, "feed_ingest_stream")
     source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
-    for q in start_feed_ingest(source, f"{work}/out", f"{work}/checkpoint", trigger=None):
-        run_to_end(q)
+    run_to_end(start_feed_ingest(source, f"{work}/out", f"{work}/checkpoint", trigger=None))
     return read_clean_statuses(spark, f"{work}/out")
 
 
 def clean_status_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean table's update log as a stream of statuses (arrival time = ``received_at``)."""
+    """The clean table as a stream of statuses (arrival time = ``received_at``)."""
     from postpulse.streaming.sources import file_stream
     from pyspark.sql import types as T
 
@@ -429,8 +426,7 @@ def feed_trending_hashtags_stream(spark: SparkSession, base_dir: str, work_dir:
     """Feed → clean statuses → trending tags by arrival time, as two chained streams."""
     work = work_dir or run_dir(spark, "feed_trending_hashtags_stream")
     source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
-    for q in start_feed_ingest(source, f"{work}/ingest", f"{work}/checkpoint/ingest", trigger=None):
-        run_to_end(q)
+    run_to_end(start_feed_ingest(source, f"{work}/ingest", f"{work}/checkpoint/ingest", trigger=None))
     clean = clean_status_stream(spark, f"{work}/ingest")
     run_to_end(start_trending_hashtags(clean, f"{work}/out", f"{work}/checkpoint/trending", trigger=None))
     return read_trending(spark, f"{work}/out")
@@ -440,8 +436,7 @@ def feed_keyword_sentiment_stream(spark: SparkSession, base_dir: str, work_dir:
     """Feed → clean statuses → keyword matches per closed window, as two chained streams."""
     work = work_dir or run_dir(spark, "feed_keyword_sentiment_stream")
     source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
-    for q in start_feed_ingest(source, f"{work}/ingest", f"{work}/checkpoint/ingest", trigger=None):
-        run_to_end(q)
+    run_to_end(start_feed_ingest(source, f"{work}/ingest", f"{work}/checkpoint/ingest", trigger=None))
     clean = clean_status_stream(spark, f"{work}/ingest")
     q = start_keyword_sentiment(
         clean, tb.lexicon(spark, base_dir), f"{work}/collection", f"{work}/checkpoint/keyword", keyword, trigger=None, view=None
@@ -450,6 +445,62 @@ def feed_keyword_sentiment_stream(spark: SparkSession, base_dir: str, work_dir:
     return read_keyword_collection(spark, f"{work}/collection").select("status_id", "window_end", "text", "label")
 
 
+def start_feed_keyword_collection(
+    messages: DataFrame,
+    scorer: Callable[[DataFrame], DataFrame],
+    collection: BatchCollection,
+    out_dir: str,
+    checkpoint: str,
+    keyword: str = "Boston",
+    trigger: str | None = KEYWORD_TRIGGER,
+) -> StreamingQuery:
+    """Keyword matches of the raw feed, scored and stored per closed 30-minute window.
+
+    ``scorer`` scores sentences (see :mod:`postpulse.plans.sentences`); a match has the label
+    of its first one. A status that a delete notice names, before or after it arrives, has
+    no rows: stored ones are removed in the batch that brings the notice. ``out_dir`` gets
+    the tables of :func:`start_feed_ingest`.
+    """
+    recent = RecentPosts(os.path.join(checkpoint, "recent"), WINDOW_LENGTH_S, "arrived_at")
+    deleted = StoredIds(os.path.join(checkpoint, "deleted"))
+
+    def follow(clean: DataFrame, deletes: DataFrame, number: int) -> None:
+        spark = clean.sparkSession
+        newest = clean.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        deleted.add(deletes, number)
+        matches = clean.where(contains_literal("text", keyword)).select("status_id", "arrived_at", "text")
+        labelled = annotate_sentences(matches, scorer, ["status_id"]).select(
+            "status_id", "arrived_at", "text", first_label("sentiment").alias("label")
+        )
+        posts, after, until = recent.add(labelled, newest, number)
+        kept = posts.join(deleted.known(posts, number + 1), "status_id", "left_anti")
+        collection.add(closed(with_windows(kept, "arrived_at"), after, until), number)
+        if not deletes.isEmpty():
+            collection.remove(deletes, f"{checkpoint}/removed/{sinks.BATCH_COL}={number}")
+        recent.commit(spark, number)
+
+    return start_feed_ingest(messages, out_dir, checkpoint, trigger, follow)
+
+
+def keyword_row_collection(
+    spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> BatchCollection:
+    """The collection of keyword rows (status_id, window_end, text, label) at ``path``."""
+    return BatchCollection(spark, path, KEYWORD_ROW_SCHEMA, ["status_id", "window_end"], fmt, options)
+
+
+def feed_keyword_collection(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, keyword: str = "Boston", fmt: str = "parquet"
+) -> DataFrame:
+    """Keyword matches of the raw feed in a stored collection, without deleted statuses."""
+    work = work_dir or run_dir(spark, "feed_keyword_collection")
+    source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
+    collection = keyword_row_collection(spark, f"{work}/collection", fmt)
+    scorer = weighted(tb.sentence_model(spark, base_dir))
+    run_to_end(start_feed_keyword_collection(source, scorer, collection, f"{work}/feed", f"{work}/checkpoint", keyword, None))
+    return collection.read(stored_ids(spark, f"{work}/checkpoint/deleted"))
+
+
 def sentiment_model_keyword_stream(
     spark: SparkSession, base_dir: str, work_dir: str | None = None, keyword: str = "Boston", threshold: float = 0.6
 ) -> DataFrame:

@@ -11,16 +11,35 @@ own metadata log.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.sources.collections import JSON_TIMESTAMP_FORMAT
 
 BATCH_COL = "batch_id"
 
 
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until an available-now query has processed all input; re-raise its error."""
+    query.awaitTermination()
+    err = query.exception()
+    if err is not None:
+        raise err
+
+
+def start_batches(
+    stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None
+) -> StreamingQuery:
+    """Run ``step(batch, number)`` on every micro-batch; without a trigger interval, until
+    all input is read."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    return (writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)).start()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COL}={batch_id}")
 

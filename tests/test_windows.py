@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.ranking import global_rank
 from postpulse.operators.windows import sliding_counts
-from postpulse.streaming.sliding import top_k_per_end, window_runs
+from postpulse.plans import hashtags as ht
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -50,32 +50,6 @@ def test_batch_sliding_counts_equal_brute_force(spark):
         assert rows == dict(exp), (length, slide, bucket)
 
 
-def test_stream_window_runs_equal_brute_force():
-    rnd = random.Random(7)
-    keys = np.array([rnd.randrange(5) for _ in range(300)], dtype="int64")
-    secs = np.array([rnd.randrange(0, 2000) for _ in range(300)], dtype="int64")
-    # Per-(key, second) counts, as the state keeps them.
-    c = Counter(zip(keys.tolist(), secs.tolist()))
-    k_arr = np.array([k for k, _ in c], dtype="int64")
-    s_arr = np.array([s for _, s in c], dtype="int64")
-    n_arr = np.array(list(c.values()), dtype="int64")
-    for lo, hi in [(-1, 2500), (500, 900), (1999, 2001)]:
-        codes, ends, counts = window_runs(k_arr, s_arr, n_arr, 300, lo, hi)
-        got = {(int(e), int(k)): int(n) for k, e, n in zip(codes, ends, counts)}
-        exp = {}
-        for (k, s), n in c.items():
-            for e in range(s + 1, s + 301):
-                if lo < e <= hi:
-                    exp[(e, k)] = exp.get((e, k), 0) + n
-        assert got == exp, (lo, hi)
-        idx = top_k_per_end(codes, ends, counts, 2)
-        by_end = {}
-        for (e, k), n in exp.items():
-            by_end.setdefault(e, []).append((-n, k))
-        want = {(e, k) for e, lst in by_end.items() for _, k in sorted(lst)[:2]}
-        assert {(int(ends[i]), int(codes[i])) for i in idx} == want
-
-
 def test_global_rank_equals_sort(spark):
     rnd = random.Random(3)
     data = [(i, rnd.randrange(20), f"s{rnd.randrange(50):02d}") for i in range(500)]
@@ -139,23 +113,14 @@ def test_pruned_trending_equals_full_ranking(spark):
     assert sorted(full.collect()) == sorted(pruned.collect())
 
 
-def test_candidate_keys_keep_every_top_key():
-    from postpulse.streaming.sliding import candidate_keys
-
-    rnd = random.Random(9)
-    keys = np.array([f"#k{rnd.randrange(40)}" if rnd.random() < 0.7 else "#hot" for _ in range(800)], dtype=object)
-    secs = np.array([rnd.randrange(0, 1500) for _ in range(800)], dtype="int64")
-    c = Counter(zip(keys.tolist(), secs.tolist()))
-    k_arr = np.array([k for k, _ in c], dtype=object)
-    s_arr = np.array([s for _, s in c], dtype="int64")
-    n_arr = np.array(list(c.values()), dtype="int64")
-    lo, hi = 100, 1700
-    keep = set(candidate_keys(k_arr, s_arr, n_arr, 300, lo, hi, 3).tolist())
-    for e in range(lo + 1, hi + 1):
-        counts = Counter()
-        for (k, s), n in c.items():
-            if e - 300 <= s < e:
-                counts[k] += n
-        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-        assert {k for k, _ in top} <= keep, e
-    assert len(keep) < len(set(keys.tolist()))
+@pytest.mark.parametrize("block_s", [0, 60])
+def test_top_tags_of_some_windows(spark, block_s):
+    occ = random_occurrences(5, n=1500, span=1500, keys=30)
+    rows = spark.createDataFrame([(k, t) for k, t in occ], "tag string, at double").selectExpr("tag", "timestamp_micros(bigint(at * 1000000)) ts")
+    everything = ht.top_tags_of_windows(rows, k=4, block_s=block_s)
+    ends = sorted({int(r.window_end.timestamp()) for r in everything.select("window_end").distinct().collect()})
+    for after, until in ((ends[0] - 5, ends[0]), (ends[300], ends[301]), (ends[77], ends[700]), (ends[-3], ends[-1] + 999)):
+        end = F.unix_seconds("window_end")
+        expected = everything.where((end > after) & (end <= until))
+        got = ht.top_tags_of_windows(rows, k=4, block_s=block_s, ends=(after, until))
+        assert sorted(got.collect()) == sorted(expected.collect()) != []
