@@ -9,6 +9,7 @@ result. The command line (``python -m postpulse``) runs them by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.plans import annotations as ann
 from postpulse.plans import evaluation as ev
@@ -159,8 +160,9 @@ def labelled_validate(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Valid labelled rows, typed; they and the rejected rows are written as tables to
     ``out_dir`` (default: a new folder below the shared one)."""
     raw = coll.scan_collection(spark, base_dir, "labelled_tweets", schema=tb.LABELLED_TWEETS)
-    va.write_validated(raw, out_dir or run_dir(spark, "labelled_validate"))
-    return va.valid_labelled(raw)
+    out = out_dir or run_dir(spark, "labelled_validate")
+    va.write_validated(raw, out)
+    return spark.read.parquet(f"{out}/clean")
 
 
 def labelled_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,13 +334,17 @@ def collection_append(
 
 
 def keyword_sink_merge(
-    spark: SparkSession, base_dir: str, collection_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
+    spark: SparkSession, base_dir: str, collection_dir: str | None = None, keyword: str = DEFAULT_KEYWORD, batches: int = 3
 ) -> DataFrame:
-    """Merge the keyword rows into a keyed collection twice; the second run changes nothing."""
+    """Merge the keyword rows into a keyed collection in batches, as a whole and one batch again.
+
+    The later merges change nothing: rows with a known key replace themselves.
+    """
     out = collection_dir or run_dir(spark, "keyword_sink_merge")
     rows = kw.keyword_sentiment(tb.statuses(spark, base_dir), tb.lexicon(spark, base_dir), keyword)
-    ex.merge_by_key(spark, rows, out, ["status_id", "window_end"])
-    ex.merge_by_key(spark, rows, out, ["status_id", "window_end"])
+    parts = [rows.where(F.pmod("status_id", F.lit(batches)) == part) for part in range(batches)]
+    for part in (*parts, rows, parts[0]):
+        ex.merge_by_key(spark, part, out, ["status_id", "window_end"])
     return ex.read_merged(spark, out)
 
 

@@ -133,16 +133,20 @@ def start_keyword_sentiment(
     scorer=None,
     ts_col: str = "received_at",
     salted: bool = False,
+    lateness_s: int = 0,
 ) -> StreamingQuery:
     """Scored keyword matches stored once per closed 30-minute window.
 
+    A window closes ``lateness_s`` after its end, so statuses may come that much behind
+    the latest one and still be stored.
+
     Each micro-batch appends its rows, stamped with ``processed_at``, to the
     JSON document collection and republishes the latest closed window's rows
     (without the stamp) as the global temporary view ``view``, which is empty if that
     window has no match. Matches are scored once, before they are placed in their six
     windows.
     """
-    matches = pl.keyword_arrivals(statuses, keyword, ts_col, salted=salted)
+    matches = pl.keyword_arrivals(statuses, keyword, ts_col, lateness_s, salted)
     scored = pl.scored_matches(matches, lexicon, scorer)
     rows = pl.windowed_matches(scored, ts_col)
 
@@ -152,7 +156,7 @@ def start_keyword_sentiment(
         if view:
             # Windows close in order, so the latest closed window is in the batch
             # just written (if it has rows); only that batch's folder is read.
-            closed = latest_closed_window(running[0]) if running else None
+            closed = latest_closed_window(running[0], lateness_s) if running else None
             if closed is not None and closed != published:
                 published[:] = closed
                 written = sinks.read_one_batch(batch.sparkSession, collection_dir, batch_id, KEYWORD_COLLECTION_SCHEMA, fmt="json")
@@ -165,12 +169,13 @@ def start_keyword_sentiment(
     return running[0]
 
 
-def latest_closed_window(query: StreamingQuery) -> list[int] | None:
+def latest_closed_window(query: StreamingQuery, lateness_s: int = 0) -> list[int] | None:
     """The end (in epoch seconds) of the last keyword window that the batch now running
     has closed: the latest event time of the batches before it. None before any."""
     progress = query.lastProgress
     times = (progress.eventTime if progress is not None else None) or {}
-    seen = [datetime.fromisoformat(times[k]).timestamp() for k in ("max", "watermark") if k in times]
+    behind = {"max": lateness_s, "watermark": 0}
+    seen = [datetime.fromisoformat(times[k]).timestamp() - s for k, s in behind.items() if k in times]
     return [int(max(seen) // WINDOW_SLIDE_S * WINDOW_SLIDE_S)] if seen else None
 
 

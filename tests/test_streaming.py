@@ -231,3 +231,20 @@ def test_followed_folder_with_a_timed_trigger(spark, sf0001, work):
     got = sj.read_keyword_collection(spark, f"{work}/out").drop("processed_at")
     exp = sj.keyword_sentiment_stream(spark, sf0001, f"{work}/once").drop("processed_at")
     assert_same(spark_rows(got), spark_rows(exp), "followed folder")
+
+
+def test_late_matches_are_stored_within_the_allowed_lateness(spark, work, sf0001):
+    from postpulse.streaming.sources import status_stream
+
+    landing = os.path.join(work, "landing")
+    for lateness_s, late in ((0, []), (1800, [2])):
+        stored = f"{work}/{lateness_s}"
+        for part, rows in enumerate(([(1, 10, "Boston")], [(3, 36, "on time")], [(2, 11, "Boston, late")], [(4, 99, "end")], [(5, 180, "end")])):
+            _posts(spark, rows, f"{landing}{lateness_s}")
+            q = sj.start_keyword_sentiment(
+                status_stream(spark, f"{landing}{lateness_s}"), tb.lexicon(spark, sf0001), stored, f"{stored}-ck",
+                trigger=None, view=None, lateness_s=lateness_s,
+            )
+            sj.run_to_end(q)
+        first = sj.read_keyword_collection(spark, stored).where(F.minute("window_end") == 15)
+        assert sorted(r.status_id for r in first.collect()) == [1, *late]
