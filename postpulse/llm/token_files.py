@@ -103,28 +103,26 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        get = self.known.get
         split = [self.words(text) for text in texts]
-        found = [list(map(get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(own) if ids is None] for own in found]
-        self.learn({words[i] for words, own in zip(split, gaps, strict=True) for i in own})
-        for words, ids, own in zip(split, found, gaps, strict=True):
-            for i in own:
-                ids[i] = self.known[words[i]]
-        return [b"".join(ids) for ids in found]
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """The tokenizer ignores case, letter by letter; only a sigma's lower case
-        depends on its neighbours."""
-        text = text if "\u03a3" in text else text.lower()
-        return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        self.learn(set().union(*split).difference(self.known))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, words)) for words in split]
+
+    def words(self, text: str) -> list[str]:
+        """The tokenizer ignores case, letter by letter, but for two things: a sigma's lower
+        case depends on its neighbours, and special tokens are looked for in the text as it
+        is written. Texts with a sigma, or with such a token in capitals, keep their case."""
+        lower = text if "\u03a3" in text else text.lower()
+        if any(lower.count(token) != text.count(token) for token in self.special):
+            lower = text
+        return lower.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
     def learn(self, words: set[str]) -> None:
         """Encode new words. Letters and the punctuation after them are split from each
@@ -142,7 +140,7 @@ class WordEncoder:
                 whole.add(rest)
             else:
                 whole.add(word)
-        whole.difference_update(self.known)
+        whole = whole.difference(self.known)
         letters = [w for w in whole if w.isalpha() and (w.isascii() or _one_pretoken(w))]
         others = list(whole.difference(letters))
         # Words of letters alone are one pre-token each: many are encoded as one text,

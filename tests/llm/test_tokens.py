@@ -19,6 +19,7 @@ TEXTS = [
     "Plain words, and MORE words.",
     "it's we'll 'tis ''s don't.'",
     "a<|endoftext|> b <|endoftext|><|startoftext|>c <|endoftext",
+    "A<|ENDOFTEXT|> B <|EndOfText|>C <|endoftext|>D<|STARTOFTEXT|",
     "İstanbul ΣΑΣ é क़ ß ﬁ ẞ",
     "tabs\tand\x0bodd\x1cspaces\x85here too wide \x1f",
     "123 4567a b8 ٤٥ ½",
