@@ -11,11 +11,15 @@ hold a conversation.
 
 Defined results: a result without a call keeps its own turn and is not linked; of
 calls with one id in a conversation the first is answered; arguments that are null,
-no JSON object, or of an unknown tool are invalid and are written as they came;
-repeated rows stay repeated; a null text becomes a JSON null.
+no JSON object, or of an unknown tool are invalid and are written as they came, as are
+those with NaN or infinite numbers, which JSON lacks; half a surrogate pair is written as
+an escape; of a tool listed twice the schema that sorts first holds, and a tool without a
+schema takes any object; repeated rows stay repeated; a null text becomes a JSON null; an
+empty table gives an empty result.
 """
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -55,9 +59,8 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     results = rows.where(is_result).join(first, ["conv_id", "tool_call_id"], "left")
     others = rows.where(~is_result | F.col("role").isNull()).withColumn("asked", F.lit(None))
     ordered = results.unionByName(others).withColumn("linked", F.when(is_result, F.col("asked").isNotNull()))
-    used = (
-        calls.select(F.col("call.name").alias("name")).distinct().join(tools.select("name", "schema"), "name")
-    )
+    known = tools.groupBy("name").agg(F.coalesce(F.min("schema"), F.lit("{}")).alias("schema"))
+    used = calls.select(F.col("call.name").alias("name")).distinct().join(known, "name")
     schemas = calls.select("conv_id", "turn", F.col("call.name").alias("name")).distinct().join(used, "name")
     per_message = schemas.groupBy("conv_id", "turn").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "schema"))).alias("schemas")
@@ -79,15 +82,43 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    return escaped(json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":")))
+
+
+def escaped(text: str) -> str:
+    """``text`` with single halves of surrogate pairs, which UTF-8 can't hold, as escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text; ValueError for anything else."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON number")
+
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+
+
+def has_type(value: object, kind: str) -> bool:
+    """Whether ``value`` is of a JSON schema type; a whole number is an integer, however
+    it is written."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, TYPES.get(kind, object))
 
 
 def schema_errors(value: object, schema: dict, at: str = "arguments") -> list[str]:
     """What of type, enum, required, properties, additionalProperties and items in a
     JSON schema ``value`` breaks."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind != "boolean")):
-        return [f"{at}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{at}: not an allowed value")
@@ -124,7 +155,7 @@ def message_line(role, text, calls, answers, schemas) -> tuple[list[str], str]:
         for call in calls:
             arguments = call["arguments"]
             try:
-                arguments = json.loads(arguments)
+                arguments = read_json(arguments)
             except (TypeError, ValueError):
                 errors.append(f"{call['id']}: arguments are no JSON")
             else:
@@ -136,4 +167,4 @@ def message_line(role, text, calls, answers, schemas) -> tuple[list[str], str]:
             message["tool_calls"].append({"id": call["id"], "name": call["name"], "arguments": arguments})
     if answers is not None:
         message["tool_call_id"] = answers
-    return errors, canonical(message)
+    return [escaped(e) for e in errors], canonical(message)

@@ -208,7 +208,8 @@ def _best_passage(
             score, stop = align(item, passage)
             share = score / (MATCH * len(item))
             if share > best[0]:
-                stop += low - first
-                best = (share, max(0, stop - len(item)), stop)
+                # Read backwards from its end, the same alignment ends where it begins.
+                _, size = align(item[::-1], passage[:stop][::-1])
+                best = (share, stop - size + low - first, stop + low - first)
         group = [begin]
     return best

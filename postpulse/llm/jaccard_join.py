@@ -16,8 +16,8 @@ is missed and no list of candidates is cut short:
    to all parts of the cluster.
 
 Defined results: a null text or one without words has an empty set and stays
-alone; repeated rows stay repeated; a null id is kept and reported with the
-smallest non-null id of its group, if there is one.
+alone; repeated rows stay repeated; a row without an id is kept, but links nothing and
+has no group (null).
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ trained with numpy by backpropagation through time on excerpts of labelled
 documents, at most ``SAMPLE`` per language.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
-rows without a label are never learned from; repeated rows stay repeated.
+rows without a label are never learned from, and where no row has one, every text is
+``und`` with score 0; repeated rows stay repeated.
 """
 
 from dataclasses import dataclass
@@ -115,6 +116,8 @@ def gradients(net: Network, codes: np.ndarray, labels: np.ndarray) -> tuple[floa
 def fit(excerpts: list[tuple[str, str]], steps: int = STEPS, seed: int = 1) -> Network:
     """Train on (language, text) excerpts; every language has the same weight."""
     languages = sorted({language for language, _ in excerpts})
+    if not languages:
+        return Network.new([])
     windows: list[list[bytes]] = [[] for _ in languages]
     for language, text in excerpts:
         data = text.encode()
@@ -165,6 +168,10 @@ def predicted(text: Column, net: Network) -> Column:
     """A struct of ``lang_pred``, ``score`` (the pooled probability of that language)
     and ``position_share``, the share of byte positions that are labelled with it."""
 
+    if not net.languages:
+        nothing = F.lit(0.0)
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), nothing.alias("score"), nothing.alias("position_share"))
+
     @F.pandas_udf("lang_pred string, score double, position_share double")
     def label(texts: pd.Series) -> pd.DataFrame:
         known = [t is not None and any(map(str.isalpha, t)) for t in texts]
