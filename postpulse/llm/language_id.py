@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 WINDOW = 128  # bytes that are read in one go
 HIDDEN = 8  # units per direction
 SAMPLE = 500  # labelled documents per language
+SHARES = 64  # tasks that choose among the labelled documents of a language
 EXCERPT = 512  # characters of each that are learned from
 STEPS, BATCH, RATE = 300, 128, 0.02
 AT_ONCE = 1024  # windows that are labelled at once
@@ -151,8 +152,11 @@ def labelled_excerpts(
     rows = rows.select(
         "label", chosen.alias("chosen"), F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("part")
     )
-    order = Window.partitionBy("label").orderBy("chosen", "part")
-    some = rows.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample)
+    some = rows.withColumn("share", F.pmod("chosen", F.lit(SHARES)))
+    # The first rows of every share, then the first of these: no task sorts a whole language.
+    for group in (["label", "share"], ["label"]):
+        order = Window.partitionBy(*group).orderBy("chosen", "part")
+        some = some.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample)
     return sorted((r.label, r.part) for r in some.select("label", "part").toLocalIterator())
 
 
