@@ -22,6 +22,9 @@ from postpulse.session import run_dir
 #: Rows that a Python worker gets at once. Whole documents are long rows, and workers
 #: that idle between stages keep the memory that their largest batch took.
 ROWS_AT_ONCE = 1_000
+#: The share of a text that one language makes up at least, and the characters from which
+#: a text is long enough to tell.
+LEAST_SCORE, ENOUGH_CHARS = 0.5, 200
 
 
 def _send_fewer_rows(spark: SparkSession) -> None:
@@ -29,15 +32,22 @@ def _send_fewer_rows(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text has a language. Only texts that are null or hold no letter
-    go; which language is predicted, and how surely, rejects none."""
+    """Documents written in a language. Texts that are null or hold no letter go, and so do
+    texts of some length that the network can't place: no language makes up half of them.
+    Where no document has a label, there is nothing to learn from and only the former go."""
     _send_fewer_rows(spark)
-    excerpts = language_id.labelled_excerpts(docs, "text", "lang")
-    if not excerpts:  # nothing to learn from
+    net = language_id.fit(language_id.labelled_excerpts(docs, "text", "lang"))
+    if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    net = language_id.fit(excerpts)
-    found = language_id.predicted(F.col("text"), net)
-    return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
+    placed = F.struct(language_id.predicted(F.col("text"), net).alias("found"), F.char_length("text").alias("size"))
+    # One expression, so that the network reads every text once.
+    return docs.where(
+        F.exists(
+            F.array(placed),
+            lambda p: (p["found"]["lang_pred"] != language_id.UNDETERMINED)
+            & ((p["found"]["score"] >= LEAST_SCORE) | (p["size"] < ENOUGH_CHARS)),
+        )
+    )
 
 
 def remove_site_boilerplate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
