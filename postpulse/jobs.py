@@ -17,6 +17,7 @@ from postpulse.plans import hashtags as ht
 from postpulse.plans import keywords as kw
 from postpulse.plans import summary as sm
 from postpulse.plans import validation as va
+from postpulse.plans import vocabulary as vo
 from postpulse.plans import feed as fd
 from postpulse.plans import export as ex
 from postpulse.functions import lexicon as lx
@@ -311,6 +312,25 @@ def watch_term_window_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def watch_term_topics(spark: SparkSession, base_dir: str, min_statuses: int = 5) -> DataFrame:
+    """Words that come up with each followed term, how typical they are and their sentiment."""
+    return vo.term_topics(
+        tb.statuses(spark, base_dir), tb.watch_terms(spark, base_dir), tb.lexicon(spark, base_dir), min_statuses
+    )
+
+
+def lexicon_from_corpus(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, min_documents: int = 5, factor: float = 2
+) -> DataFrame:
+    """A sentiment lexicon learned from the labelled corpus, stored like the table ``lexicon``.
+
+    The lexicon jobs read it where ``out_dir`` is their tables folder.
+    """
+    out = out_dir or run_dir(spark, "lexicon_from_corpus")
+    vo.corpus_lexicon(tb.labelled_tweets(spark, base_dir), min_documents, factor).write.parquet(tb.table_path(out, "lexicon"))
+    return spark.read.parquet(tb.table_path(out, "lexicon"))
+
+
 # --- documents out --------------------------------------------------------------------------
 
 

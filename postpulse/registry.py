@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from postpulse import jobs
-from postpulse.streaming import alerts
+from postpulse.streaming import alerts, health
 from postpulse.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -79,6 +79,9 @@ JOBS = {
     "feed_keyword_sentiment_stream": stream_jobs.feed_keyword_sentiment_stream,
     "feed_keyword_collection": stream_jobs.feed_keyword_collection,
     "watch_term_alerts": alerts.watch_term_alerts,
+    "watch_term_topics": jobs.watch_term_topics,
+    "lexicon_from_corpus": jobs.lexicon_from_corpus,
+    "feed_health_stream": health.feed_health_stream,
     "rising_hashtags_stream": alerts.rising_hashtags_stream,
     "sentiment_model_keyword_stream": stream_jobs.sentiment_model_keyword_stream,
 }
