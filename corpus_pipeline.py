@@ -24,7 +24,7 @@ from postpulse.session import run_dir
 ROWS_AT_ONCE = 1_000
 #: The share of a text that one language makes up at least, and the characters from which
 #: a text is long enough to tell.
-LEAST_SCORE, ENOUGH_CHARS = 0.5, 200
+LEAST_SCORE, ENOUGH_CHARS = 0.4, 200
 
 
 def _send_fewer_rows(spark: SparkSession) -> None:
@@ -33,7 +33,8 @@ def _send_fewer_rows(spark: SparkSession) -> None:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents written in a language. Texts that are null or hold no letter go, and so do
-    texts of some length that the network can't place: no language makes up half of them.
+    texts of some length that the network can't place, as noise or many languages in one; two
+    languages side by side are fine.
     Where no document has a label, there is nothing to learn from and only the former go."""
     _send_fewer_rows(spark)
     net = language_id.fit(language_id.labelled_excerpts(docs, "text", "lang"))
