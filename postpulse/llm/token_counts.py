@@ -58,8 +58,14 @@ def count_tokens(
         _frequencies(tokenizer_file, known),
         f"id {id_type}, text_hash long, n_bytes long, pretoken string, n long",
     )
-    # Rows without a pre-token carry a document's bytes and its already known pieces.
-    joined = found.join(pieces.select("pretoken", "n_pieces"), "pretoken", "left")
+    # Rows without a pre-token carry a document's bytes and its already known pieces. They
+    # match nothing, and the second key deals them over all tasks of the join.
+    own = F.when(F.col("pretoken").isNull(), F.xxhash64("id", "text_hash")).otherwise(F.octet_length("pretoken"))
+    joined = found.withColumn("deal", own).join(
+        pieces.select("pretoken", "n_pieces", F.octet_length("pretoken").cast("long").alias("deal")),
+        ["pretoken", "deal"],
+        "left",
+    )
     per_text = joined.groupBy("id", "text_hash").agg(
         F.count("n_bytes").alias("copies"),
         F.max("n_bytes").alias("n_bytes"),
