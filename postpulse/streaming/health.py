@@ -12,7 +12,7 @@ from postpulse.plans import feed as fd
 from postpulse.session import run_dir
 from postpulse.streaming import sinks
 from postpulse.streaming.recent import MICROS, RecentPosts, closed
-from postpulse.streaming.sources import feed_stream
+from postpulse.streaming.sources import table_stream
 from postpulse.streaming.stores import StoredIds
 
 PANE_S = 300
@@ -62,6 +62,6 @@ def start_feed_health(messages: DataFrame, out_dir: str, checkpoint: str, trigge
 def feed_health_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Arrivals, rejects, copies, late statuses and delivering shards per five minutes of the feed."""
     work = work_dir or run_dir(spark, "feed_health_stream")
-    source = feed_stream(spark, base_dir, glob="feed_messages.parquet")
+    source = table_stream(spark, base_dir, "feed_messages")
     sinks.run_to_end(start_feed_health(source, f"{work}/out", f"{work}/checkpoint", None))
     return sinks.read_batches(spark, f"{work}/out").drop(sinks.BATCH_COL)
