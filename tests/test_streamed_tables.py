@@ -13,6 +13,7 @@ from tests.compare import assert_same, duck, duck_rows, spark_rows
 NAMES = [
     "feed_health_stream",
     "feed_keyword_sentiment_stream",
+    "feed_ingest_stream",
 ]
 
 
