@@ -14,6 +14,7 @@ NAMES = [
     "feed_health_stream",
     "feed_keyword_sentiment_stream",
     "feed_ingest_stream",
+    "feed_keyword_collection",
 ]
 
 
