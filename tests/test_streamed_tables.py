@@ -15,6 +15,7 @@ NAMES = [
     "feed_keyword_sentiment_stream",
     "feed_ingest_stream",
     "feed_keyword_collection",
+    "hashtag_counts_stream",
 ]
 
 
