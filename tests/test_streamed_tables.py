@@ -16,6 +16,7 @@ NAMES = [
     "feed_ingest_stream",
     "feed_keyword_collection",
     "hashtag_counts_stream",
+    "feed_trending_hashtags_stream",
 ]
 
 
