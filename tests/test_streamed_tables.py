@@ -17,6 +17,8 @@ NAMES = [
     "feed_keyword_collection",
     "hashtag_counts_stream",
     "feed_trending_hashtags_stream",
+    "keyword_sentiment_stream",
+    "keyword_sentiment_once",
 ]
 
 
