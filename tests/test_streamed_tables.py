@@ -19,6 +19,7 @@ NAMES = [
     "feed_trending_hashtags_stream",
     "keyword_sentiment_stream",
     "keyword_sentiment_once",
+    "rising_hashtags_stream",
 ]
 
 
