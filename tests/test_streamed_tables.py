@@ -20,6 +20,7 @@ NAMES = [
     "keyword_sentiment_stream",
     "keyword_sentiment_once",
     "rising_hashtags_stream",
+    "sentiment_model_keyword_stream",
 ]
 
 
