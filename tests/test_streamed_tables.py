@@ -21,6 +21,7 @@ NAMES = [
     "keyword_sentiment_once",
     "rising_hashtags_stream",
     "sentiment_model_keyword_stream",
+    "statuses_archive",
 ]
 
 
