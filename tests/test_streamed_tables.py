@@ -22,6 +22,7 @@ NAMES = [
     "rising_hashtags_stream",
     "sentiment_model_keyword_stream",
     "statuses_archive",
+    "sentiment_summary_stream",
 ]
 
 
