@@ -23,6 +23,7 @@ NAMES = [
     "sentiment_model_keyword_stream",
     "statuses_archive",
     "sentiment_summary_stream",
+    "trending_hashtags_event_time",
 ]
 
 
