@@ -25,6 +25,7 @@ NAMES = [
     "sentiment_summary_stream",
     "trending_hashtags_event_time",
     "trending_hashtags_stream",
+    "stored_stream_summary",
 ]
 
 
