@@ -18,7 +18,7 @@ from postpulse.session import run_dir
 from postpulse.sources import tables as tb
 from postpulse.streaming import sinks
 from postpulse.streaming.recent import closed, start_recent
-from postpulse.streaming.sources import status_stream, table_stream
+from postpulse.streaming.sources import table_stream
 
 ALERT_TRIGGER = "300 seconds"
 #: Windows of five minutes, and how many of them make up the hour before.
@@ -73,7 +73,7 @@ def watch_term_alerts(
     """Sharp turns in the sentiment of followed terms, from the status stream."""
     work = work_dir or run_dir(spark, "watch_term_alerts")
     query = start_watch_term_alerts(
-        status_stream(spark, base_dir, glob="statuses.parquet"), tb.watch_terms(spark, base_dir), tb.lexicon(spark, base_dir),
+        table_stream(spark, base_dir, "statuses"), tb.watch_terms(spark, base_dir), tb.lexicon(spark, base_dir),
         f"{work}/out", f"{work}/checkpoint", None, min_labelled, min_change,
     )
     sinks.run_to_end(query)

@@ -26,6 +26,7 @@ NAMES = [
     "trending_hashtags_event_time",
     "trending_hashtags_stream",
     "stored_stream_summary",
+    "watch_term_alerts",
 ]
 
 
