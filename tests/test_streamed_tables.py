@@ -27,6 +27,7 @@ NAMES = [
     "trending_hashtags_stream",
     "stored_stream_summary",
     "watch_term_alerts",
+    "watch_term_sentiment_stream",
 ]
 
 
