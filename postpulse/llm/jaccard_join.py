@@ -9,11 +9,11 @@ is missed and no list of candidates is cut short:
    shingles in hash order. Only these shingles are shuffled; sets that share too
    few of them have no partner. The most frequent of the shared shingles can then
    be left out, as another one must be common too (prefix filter).
-3. What hangs together by the remaining shingles is a cluster, and links exist
-   only within clusters. Each is searched by T-occurrence: short inverted lists
-   are merged and counted, long ones only probed by binary search (DivideSkip).
-   Clusters too large for one task are searched by blocks of queries, each sent
-   to all parts of the cluster.
+3. The sets that share one of the remaining shingles are a cluster, one for all
+   shingles with the same smallest set, so near copies meet once. Every link lies
+   within a cluster. Each is searched by T-occurrence: short inverted lists are
+   merged and counted, long ones only probed by binary search (DivideSkip).
+   Clusters too large for one task are dealt out so that any two sets meet in one.
 
 Defined results: a null text or one without words has an empty set and stays
 alone; repeated rows stay repeated; a row without an id is kept, but links nothing and
@@ -42,8 +42,8 @@ LOCAL_SHINGLES = 4_000_000
 #: The weight of a binary search against reading a list's entries; more probes
 #: pay off where lists are long.
 PROBE_WEIGHT = 0.2
-#: Queries that are sent at once to all parts of a larger cluster.
-QUERY_BLOCK = 500
+#: Queries that are sent to all sets of larger clusters, to find their largest groups.
+QUERY_BLOCK = 100
 
 
 def duplicate_groups(
@@ -59,23 +59,24 @@ def duplicate_groups(
     id_type = texts.schema["id"].dataType.simpleString()
     sized = texts.mapInArrow(_describe, f"id {id_type}, n long, set_id long").checkpoint()
     first = sized.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-    clusters = connected_members(_shared_shingles(texts, first)).select(
-        F.col("member").alias("set_id"), F.col("component").alias("cluster")
-    )
-    wanted = clusters.join(first, "set_id").select("id", "set_id", "cluster", "n")
+    wanted = _clusters(_shared_shingles(texts, first)).join(first, "set_id").select("id", "set_id", "clusters", "n")
     sets = (
         texts.join(wanted, "id")
-        .select("set_id", "cluster", "n", "text")
-        .mapInArrow(_load, "set_id long, cluster long, n long, shingles binary")
+        .select("set_id", "clusters", "n", "text")
+        .mapInArrow(_load, "set_id long, clusters array<long>, n long, shingles binary")
         .checkpoint()
+        .select("set_id", F.explode("clusters").alias("cluster"), "n", "shingles")
     )
     sizes = sets.groupBy("cluster").agg(F.sum("n").alias("total"))
     small = sets.join(sizes.where(F.col("total") <= local_shingles), "cluster", "left_semi")
     large = sets.join(sizes.where(F.col("total") > local_shingles), "cluster", "left_semi")
     found = small.groupBy("cluster").applyInArrow(_search_cluster, "set_id long, class_id long")
     if not large.isEmpty():
-        found = found.unionByName(_search_in_blocks(large))
-    classes = first.join(found.distinct(), "set_id", "left").select(
+        found = found.unionByName(_search_in_parts(large, local_shingles))
+    # A set may be linked in several clusters.
+    linked = connected_members(found.select(F.col("set_id").alias("member"), F.col("class_id").alias("bond")))
+    found = linked.withColumnsRenamed({"member": "set_id", "component": "class_id"})
+    classes = first.join(found, "set_id", "left").select(
         "set_id", "id", F.coalesce("class_id", "set_id").alias("class_id")
     )
     smallest = classes.groupBy("class_id").agg(F.min("id").alias("component_id"))
@@ -127,7 +128,7 @@ def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = list(shingle_sets(batch.column(3)))
         loaded = pa.RecordBatch.from_arrays(
             [*batch.columns[:3], pa.array([s.tobytes() for s in sets], pa.binary())],
-            names=["set_id", "cluster", "n", "shingles"],
+            names=["set_id", "clusters", "n", "shingles"],
         )
         same = [_set_id(s) == own.as_py() for s, own in zip(sets, batch.column(0), strict=True)]
         yield loaded.filter(pa.array(same, pa.bool_()))
@@ -164,6 +165,14 @@ def _shared_shingles(texts: DataFrame, first: DataFrame) -> DataFrame:
     return stored(rare, "shared_shingles")
 
 
+def _clusters(shared: DataFrame) -> DataFrame:
+    """(set_id, clusters): the clusters of every set that shares a shingle, each named
+    after its smallest set."""
+    smallest = shared.groupBy("bond").agg(F.min("member").alias("cluster"), F.count("*").alias("frequency"))
+    named = shared.join(smallest.where("frequency > 1"), "bond")
+    return named.groupBy(F.col("member").alias("set_id")).agg(F.collect_set("cluster").alias("clusters"))
+
+
 def _prefix_packer(buckets: int):
     """Packs (shingle, set) pairs by bucket of the shingle. A shingle that several
     sets of a batch share is settled there: its pairs are only passed on, and one
@@ -296,37 +305,53 @@ def _search_cluster(cluster: pa.Table) -> pa.Table:
     return pa.table({"set_id": ids, "class_id": ids[classes_by_search(sets)]})
 
 
-def _search_in_blocks(sets: DataFrame) -> DataFrame:
+def _search_in_parts(sets: DataFrame, local_shingles: int) -> DataFrame:
     """Classes of clusters that one task cannot hold.
 
-    The sets stay spread over the tasks. Each round sends a block of queries to all
-    of them and joins what it links. A cluster is done when all sets that were not
-    asked for belong to its largest class: other links would join what is joined.
+    A few queries to all sets find what most near copies belong to. Within the largest
+    class of a cluster no more links are needed. All other sets are open: they are dealt
+    into parts, as is the whole cluster, and each part of open sets is searched together
+    with each part of the cluster.
     """
-    spark = sets.sparkSession
-    classes = sets.select("set_id", "cluster", F.col("set_id").alias("class_id")).distinct().checkpoint()
-    asked = spark.createDataFrame([], "set_id long")
-    links = spark.createDataFrame([], "member long, bond long")
-    while True:
-        sizes = classes.groupBy("cluster", "class_id").agg(F.count("*").alias("size"))
-        largest = sizes.groupBy("cluster").agg(F.max_by("class_id", F.struct("size", "class_id")).alias("class_id"))
-        settled = largest.join(sizes.where("size > 1"), ["cluster", "class_id"], "left_semi")
-        open_sets = classes.join(settled, ["cluster", "class_id"], "left_anti").join(asked, "set_id", "left_anti")
-        block = open_sets.select("set_id").orderBy(F.xxhash64("set_id")).limit(QUERY_BLOCK)
-        queries = sets.join(block, "set_id", "left_semi").select("set_id", "shingles").distinct().collect()
-        if not queries:
-            return classes.select("set_id", "class_id")
-        found = sets.mapInArrow(
-            _query_block([(q.set_id, bytes(q.shingles)) for q in queries]), "member long, bond long"
-        )
-        links = links.unionByName(found).distinct().checkpoint()
-        asked = asked.union(spark.createDataFrame([(q.set_id,) for q in queries], "set_id long")).checkpoint()
-        joined = connected_members(links).withColumnsRenamed({"member": "set_id", "component": "joined"})
-        classes = (
-            classes.join(joined, "set_id", "left")
-            .select("set_id", "cluster", F.coalesce("joined", "set_id").alias("class_id"))
-            .checkpoint()
-        )
+    block = sets.select("set_id").distinct().orderBy(F.xxhash64("set_id")).limit(QUERY_BLOCK)
+    queries = sets.join(block, "set_id", "left_semi").select("set_id", "shingles").distinct().collect()
+    links = sets.mapInArrow(_query_block([(q.set_id, bytes(q.shingles)) for q in queries]), "member long, bond long")
+    joined = connected_members(links.distinct()).withColumnsRenamed({"member": "set_id", "component": "class_id"})
+    members = (
+        sets.select("cluster", "set_id", "n")
+        .distinct()
+        .join(joined, "set_id", "left")
+        .withColumn("class_id", F.coalesce("class_id", "set_id"))
+        .checkpoint()
+    )
+    per_class = members.groupBy("cluster", "class_id").agg(F.sum("n").alias("n"), F.count("*").alias("size"))
+    largest = per_class.groupBy("cluster").agg(
+        F.max_by("class_id", F.struct("n", "class_id")).alias("largest"),
+        F.sum("n").alias("n_all"),
+        F.sum("size").alias("size_all"),
+        (F.sum("n") - F.max("n")).alias("n_open"),
+        (F.sum("size") - F.max_by("size", F.struct("n", "class_id"))).alias("size_open"),
+    )
+    # Two parts fill a task; a part has one set at least.
+    parts = largest.where("size_open > 0").select(
+        "cluster",
+        "largest",
+        F.expr(f"least(size_all, ceil(2 * n_all / {local_shingles}))").alias("parts"),
+        F.expr(f"least(size_open, ceil(2 * n_open / {local_shingles}))").alias("open_parts"),
+    )
+    place = F.expr(
+        """explode(array_distinct(concat(
+            transform(sequence(0, open_parts - 1), i -> i * parts + pmod(xxhash64(set_id), parts)),
+            if(class_id = largest, array(),
+               transform(sequence(0, parts - 1), i -> pmod(xxhash64(set_id), open_parts) * parts + i)))))"""
+    )
+    places = members.join(parts, "cluster").select("cluster", "set_id", place.alias("place"))
+    found = (
+        sets.join(places, ["cluster", "set_id"])
+        .groupBy("cluster", "place")
+        .applyInArrow(_search_cluster, "set_id long, class_id long")
+    )
+    return found.unionByName(joined)
 
 
 def _query_block(queries: list[tuple[int, bytes]]):
