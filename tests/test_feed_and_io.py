@@ -193,3 +193,18 @@ def test_summary_with_any_scorer(spark):
     labels = F.when(F.col("text") == "up", "positive").when(F.col("text") == "down", "negative")
     got = sm.scored_summary(posts, lambda rows: rows.withColumn("label", labels))
     assert sorted(int(r[1]) for r in got.collect()) == [1, 2, 67]
+
+
+def test_deletes_do_not_gather_a_day_in_one_task(spark):
+    from postpulse.plans.export import _without
+
+    stored = spark.range(40).selectExpr("id AS status_id", "id % 2 AS day")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        touched, remaining = _without(stored, spark.createDataFrame([(4,), (99,)], "status_id long"), ["status_id"], "day")
+        assert [r.day for r in touched.collect()] == [0]
+        assert sorted(r.status_id for r in remaining.collect()) == [i for i in range(0, 40, 2) if i != 4]
+        assert "BroadcastHashJoin [day" in remaining._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
