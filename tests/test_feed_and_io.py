@@ -208,3 +208,10 @@ def test_deletes_do_not_gather_a_day_in_one_task(spark):
         assert "BroadcastHashJoin [day" in remaining._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_influence_is_joined_without_broadcasts(spark, sf0001):
+    from postpulse.plans.authors import author_influence
+
+    plan = author_influence(tb.statuses(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
