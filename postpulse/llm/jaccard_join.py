@@ -73,8 +73,9 @@ def duplicate_groups(
     found = small.groupBy("cluster").applyInArrow(_search_cluster, "set_id long, class_id long")
     if not large.isEmpty():
         found = found.unionByName(_search_in_parts(large, local_shingles))
-    # A set may be linked in several clusters.
-    linked = connected_members(found.select(F.col("set_id").alias("member"), F.col("class_id").alias("bond")))
+    # A set may be linked in several clusters. The links are read more than once, but searched once.
+    links = stored(found.select(F.col("set_id").alias("member"), F.col("class_id").alias("bond")), "linked_sets")
+    linked = connected_members(links)
     found = linked.withColumnsRenamed({"member": "set_id", "component": "class_id"})
     classes = first.join(found, "set_id", "left").select(
         "set_id", "id", F.coalesce("class_id", "set_id").alias("class_id")
@@ -316,7 +317,7 @@ def _search_in_parts(sets: DataFrame, local_shingles: int) -> DataFrame:
     block = sets.select("set_id").distinct().orderBy(F.xxhash64("set_id")).limit(QUERY_BLOCK)
     queries = sets.join(block, "set_id", "left_semi").select("set_id", "shingles").distinct().collect()
     links = sets.mapInArrow(_query_block([(q.set_id, bytes(q.shingles)) for q in queries]), "member long, bond long")
-    joined = connected_members(links.distinct()).withColumnsRenamed({"member": "set_id", "component": "class_id"})
+    joined = connected_members(stored(links.distinct(), "linked_sets")).withColumnsRenamed({"member": "set_id", "component": "class_id"})
     members = (
         sets.select("cluster", "set_id", "n")
         .distinct()
